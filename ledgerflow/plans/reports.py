@@ -120,17 +120,9 @@ def velocity_alerts(spark: SparkSession, input_dir: str, n: int = 5,
         raise ValueError("bucket_seconds must be at least window_seconds")
     df = _clean(load_batch(spark, input_dir), DEBIT).where(
         F.col("transaction_timestamp").isNotNull())
-    t = F.unix_seconds("transaction_timestamp")
     base = df.select("account_id", F.col("transaction_timestamp").alias("ts"),
-                     t.alias("t"), F.floor(t / bucket_seconds).alias("bucket"))
-    anchors = base.withColumn("anchor", F.lit(True))
-    tails = (base.where(F.col("t") - F.col("bucket") * bucket_seconds < window_seconds)
-             .withColumn("bucket", F.col("bucket") - 1).withColumn("anchor", F.lit(False)))
-    w = (Window.partitionBy("account_id", "bucket").orderBy("t")
-         .rangeBetween(0, window_seconds))
-    counted = (anchors.unionByName(tails)
-               .withColumn("in_window", F.count(F.lit(1)).over(w))
-               .where("anchor"))
+                     F.unix_seconds("transaction_timestamp").alias("t"))
+    counted = count_in_windows(base, window_seconds, bucket_seconds)
     hit = F.col("in_window") >= n
     return (
         counted.groupBy("account_id").agg(
@@ -141,6 +133,27 @@ def velocity_alerts(spark: SparkSession, input_dir: str, n: int = 5,
     )
 
 
+def count_in_windows(rows: DataFrame, window_seconds: int, bucket_seconds: int) -> DataFrame:
+    """For each row (account_id, ts, t = epoch seconds): ``in_window``, the
+    account's rows with t in [t, t + window_seconds].
+
+    Rows are grouped by (account, time bucket), so one busy account is spread
+    over many tasks; each bucket also receives copies of the next bucket's first
+    ``window_seconds`` of rows, so windows crossing a bucket edge count exactly.
+    """
+    if bucket_seconds < window_seconds:
+        raise ValueError("bucket_seconds must be at least window_seconds")
+    base = rows.withColumn("bucket", F.floor(F.col("t") / bucket_seconds))
+    anchors = base.withColumn("anchor", F.lit(True))
+    tails = (base.where(F.col("t") - F.col("bucket") * bucket_seconds < window_seconds)
+             .withColumn("bucket", F.col("bucket") - 1).withColumn("anchor", F.lit(False)))
+    w = (Window.partitionBy("account_id", "bucket").orderBy("t")
+         .rangeBetween(0, window_seconds))
+    return (anchors.unionByName(tails)
+            .withColumn("in_window", F.count(F.lit(1)).over(w))
+            .where("anchor").drop("anchor", "bucket"))
+
+
 def amount_outliers(spark: SparkSession, input_dir: str, min_rows: int = 10,
                     z_min: float = 4.0) -> DataFrame:
     """Clean debits at least ``z_min`` sample deviations above their account's
