@@ -12,8 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerflow.functions.parsing import text_sort_key
 
 _BEST = "__best"
 _ROWS = "__rows"
@@ -59,9 +59,43 @@ def first_per_key(
 
 def first_by_text(df: DataFrame, key: str, columns: Sequence[str] | None = None,
                   keep_null_keys: bool = True, with_count: bool = False) -> DataFrame:
-    """``first_per_key`` ordered by the columns' text, in column order, NULLs last."""
-    columns = list(columns or df.columns)
-    return first_per_key(df, key, text_sort_key(*columns), keep_null_keys, with_count)
+    """``first_per_key`` ordered by the columns' text, in the given order
+    (nested fields as ``struct.field``), NULLs last.
+
+    Top-level text columns are carried only inside the sort key and read back
+    from it, so the aggregation buffer and the shuffle hold each value once.
+    """
+    paths = list(columns or df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    carried = [p for p in paths if isinstance(types.get(p), T.StringType)]
+    order: list[Column] = []
+    for p in paths:
+        if p in carried:
+            order.extend([F.col(p).isNull(), F.col(p)])
+        else:
+            text = F.col(p).cast("string")
+            order.extend([text.isNull(), text])
+    rest = [c for c in df.columns if c not in carried]
+    order_fields = [o.alias(f"__o{i}") for i, o in enumerate(order)]
+    keyed = df.where(F.col(key).isNotNull())
+    agg = [F.min(F.struct(*order_fields, _struct_of(rest).alias("row"))).alias(_BEST)]
+    if with_count:
+        agg.append(F.count(F.lit(1)).alias(_ROWS))
+    best = keyed.groupBy(key).agg(*agg)
+    position = {p: 2 * i + 1 for i, p in enumerate(paths)}
+    out_cols = [
+        (F.col(f"{_BEST}.__o{position[c]}") if c in carried else F.col(f"{_BEST}.row.{c}")).alias(c)
+        for c in df.columns
+    ]
+    if with_count:
+        out_cols.append(F.col(_ROWS))
+    survivors = best.select(*out_cols)
+    if not keep_null_keys:
+        return survivors
+    nulls = df.where(F.col(key).isNull())
+    if with_count:
+        nulls = nulls.withColumn(_ROWS, F.lit(1).cast("long"))
+    return survivors.unionByName(nulls)
 
 
 def set_aside_rows(df: DataFrame, key: str, survivors: DataFrame) -> DataFrame:

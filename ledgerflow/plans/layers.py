@@ -119,15 +119,16 @@ def duplicate_rows(bronze: DataFrame, survivors: DataFrame) -> DataFrame:
     )
 
 
-def _raw_order(df: DataFrame) -> list[Column]:
-    order: list[Column] = []
+def _raw_order(df: DataFrame) -> list[str]:
+    """Raw columns in table order, nested fields expanded in declared order."""
+    order: list[str] = []
     for field in df.schema.fields:
         if field.name == "ingestion_timestamp":
             continue
         if hasattr(field.dataType, "fields"):
-            order.extend(F.col(f"{field.name}.{f.name}") for f in field.dataType.fields)
+            order.extend(f"{field.name}.{f.name}" for f in field.dataType.fields)
         else:
-            order.append(F.col(field.name))
+            order.append(field.name)
     return order
 
 
