@@ -373,10 +373,12 @@ def daily_batch_run(spark: SparkSession, input_dir: str, output_dir: str | None
 
     survivors = L.deduplicate_transactions(b_tx)
     lookup = L.account_lookup(d_acc, d_cust)
-    checked = L.checked_transactions(survivors, rules, lookup, {L.ACCOUNT_REFERENCE: d_acc})
+    checked = store(
+        L.checked_transactions(survivors, rules, lookup, {L.ACCOUNT_REFERENCE: d_acc}),
+        f"{root}/work/checked_transactions")
     active = q.rules_for(rules, "fact_transactions")
     flagged = checked.withColumn("dq_flag", q.first_failure(active, checked.columns))
-    enriched = store(L.typed_transactions(flagged), f"{root}/work/enriched_transactions")
+    enriched = L.typed_transactions(flagged)
 
     s_tx = store(L.silver_transactions(enriched), f"{root}/silver/transactions")
     fact = store(L.fact_transactions(enriched), f"{root}/gold/fact_transactions")
@@ -388,10 +390,12 @@ def daily_batch_run(spark: SparkSession, input_dir: str, output_dir: str | None
     })
     report.coalesce(1).write.mode("overwrite").json(f"{root}/dq_report")
 
-    for name, df in [("bronze customers", b_cust), ("bronze accounts", b_acc),
-                     ("bronze transactions", b_tx), ("silver accounts", s_acc),
-                     ("silver customers", s_cust), ("silver transactions", s_tx),
-                     ("dim_accounts", d_acc), ("dim_customers", d_cust),
-                     ("fact_transactions", fact), ("orphan_transactions", orphans)]:
-        log.info("%s: %d rows", name, df.count())
+    tables = [("bronze", "customers", b_cust), ("bronze", "accounts", b_acc),
+              ("bronze", "transactions", b_tx), ("silver", "accounts", s_acc),
+              ("silver", "customers", s_cust), ("silver", "transactions", s_tx),
+              ("gold", "dim_accounts", d_acc), ("gold", "dim_customers", d_cust),
+              ("gold", "fact_transactions", fact), ("gold", "orphan_transactions", orphans)]
+    counts = _union([_rows(df, layer=layer, table_name=name) for layer, name, df in tables])
+    for row in counts.collect():
+        log.info("%s %s: %d rows", row["layer"], row["table_name"], row["rows"])
     return L.flag_summary(fact)
