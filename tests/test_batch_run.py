@@ -32,3 +32,13 @@ def test_layer_counts_add_up(spark, data_root):
     assert counts[("bronze", "accounts")] == counts[("silver", "accounts")]
     dups = batch_jobs.duplicate_transactions(spark, f"{data_root}/sf0.01").count()
     assert counts[("bronze", "transactions")] == counts[("silver", "transactions")] + dups
+
+
+def test_run_stops_on_an_incomplete_rule(spark, data_root):
+    import pytest
+
+    checks = {r["rule_id"]: r["valid"]
+              for r in batch_jobs.rule_config_check(spark, f"{data_root}/odd").collect()}
+    assert not all(checks.values())
+    with pytest.raises(ValueError, match="invalid quality rules"):
+        batch_jobs.daily_batch_run(spark, f"{data_root}/odd")
