@@ -1,5 +1,7 @@
 """The whole daily batch over the sf0.01 extracts."""
 
+import pytest
+
 from ledgerflow.plans import batch_jobs
 from ledgerflow.session import fresh_dir
 
@@ -35,8 +37,6 @@ def test_layer_counts_add_up(spark, data_root):
 
 
 def test_run_stops_on_an_incomplete_rule(spark, data_root):
-    import pytest
-
     checks = {r["rule_id"]: r["valid"]
               for r in batch_jobs.rule_config_check(spark, f"{data_root}/odd").collect()}
     assert not all(checks.values())
