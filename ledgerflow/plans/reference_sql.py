@@ -239,6 +239,44 @@ SELECT file_name, arrived_at, count(*) AS lines,
 FROM marked GROUP BY file_name, arrived_at
 """
 
+MONTHLY_SPEND_BY_CATEGORY_SQL = _BASE + """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, merchant_category,
+  count(*) AS debits, CAST(sum(amount) AS DECIMAL(28,2)) AS spend,
+  count(DISTINCT account_id) AS accounts,
+  CAST(sum(amount) AS DOUBLE) / count(*) AS avg_debit
+FROM silver
+WHERE has_customer = 1 AND dq_flag IS NULL AND transaction_type = 'DEBIT'
+GROUP BY ALL
+"""
+
+CHANNEL_MIX_BY_PROVINCE_SQL = _BASE + """
+SELECT province, channel, count(*) AS rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY province) AS share
+FROM silver WHERE has_customer = 1 GROUP BY province, channel
+"""
+
+SESSION_SUMMARIES_SQL = _BASE + """
+SELECT session_id, count(*) AS transactions, count(DISTINCT account_id) AS accounts,
+  min(transaction_timestamp) AS first_ts, max(transaction_timestamp) AS last_ts,
+  CAST(epoch(max(transaction_timestamp)) - epoch(min(transaction_timestamp)) AS BIGINT)
+    AS span_seconds,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'DEBIT'), 0) AS DECIMAL(28,2))
+    AS debit_amount
+FROM silver WHERE session_id IS NOT NULL GROUP BY session_id
+"""
+
+NON_BALANCE_MOVEMENTS_SQL = _BASE + """
+SELECT account_id,
+  count(*) FILTER (WHERE transaction_type = 'FEE') AS fees,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'FEE'), 0) AS DECIMAL(28,2)) AS fee_amount,
+  count(*) FILTER (WHERE transaction_type = 'REVERSAL') AS reversals,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'REVERSAL'), 0) AS DECIMAL(28,2))
+    AS reversal_amount
+FROM silver
+WHERE has_customer = 1 AND dq_flag IS NULL AND transaction_type IN ('FEE', 'REVERSAL')
+GROUP BY account_id
+"""
+
 REFERENCE_SQL = {
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "fact_transactions": FACT_TRANSACTIONS_SQL,
@@ -250,4 +288,8 @@ REFERENCE_SQL = {
     "dangling_customer_refs": DANGLING_CUSTOMER_REFS_SQL,
     "parse_stream_lines": PARSE_STREAM_LINES_SQL,
     "stream_file_audit": STREAM_FILE_AUDIT_SQL,
+    "monthly_spend_by_category": MONTHLY_SPEND_BY_CATEGORY_SQL,
+    "channel_mix_by_province": CHANNEL_MIX_BY_PROVINCE_SQL,
+    "session_summaries": SESSION_SUMMARIES_SQL,
+    "non_balance_movements": NON_BALANCE_MOVEMENTS_SQL,
 }

@@ -18,6 +18,11 @@ CASES = {
     "dangling_customer_refs": (batch_jobs.dangling_customer_refs, ref.DANGLING_CUSTOMER_REFS_SQL),
     "parse_stream_lines": (stream_reports.parse_stream_lines, ref.PARSE_STREAM_LINES_SQL),
     "stream_file_audit": (stream_reports.stream_file_audit, ref.STREAM_FILE_AUDIT_SQL),
+    "monthly_spend_by_category": (reports.monthly_spend_by_category,
+                                  ref.MONTHLY_SPEND_BY_CATEGORY_SQL),
+    "channel_mix_by_province": (reports.channel_mix_by_province, ref.CHANNEL_MIX_BY_PROVINCE_SQL),
+    "session_summaries": (reports.session_summaries, ref.SESSION_SUMMARIES_SQL),
+    "non_balance_movements": (reports.non_balance_movements, ref.NON_BALANCE_MOVEMENTS_SQL),
 }
 
 
