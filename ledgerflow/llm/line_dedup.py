@@ -3,27 +3,19 @@
 A first pass marks every long line in two Bloom filters: cells seen once and
 cells seen twice. Only lines whose cells were all seen twice can be repeated, so
 only those are shuffled, for exact counting and the choice of the copy to keep.
-The filters have a fixed largest size: with more lines than they suit, more
-single lines are shuffled too, and the result stays exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ledgerflow.llm.batches import per_value
+from ledgerflow.llm.seen_twice import seen_twice
 
 BLANK = b"\t\n\v\f\r "
-SEGMENT_CELLS = 1 << 16
-MAX_SEGMENTS = 1 << 13
-CELLS_PER_LINE = 8
 
 
 def line_keys(text: str | None, min_chars: int) -> list[bytes | None]:
@@ -37,62 +29,27 @@ def line_keys(text: str | None, min_chars: int) -> list[bytes | None]:
     return keys
 
 
-def cells_of(keys: list[bytes], segments: int) -> np.ndarray:
-    """The two filter cells of each key."""
-    halves = np.frombuffer(b"".join(keys), "<u8").reshape(-1, 2)
-    return (halves % np.uint64(segments * SEGMENT_CELLS)).astype("int64")
-
-
-def _seen(min_chars: int, segments: int):
-    """Per task: the cells that its documents fill once and twice, by segment."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once = twice = np.empty(0, "int64")
-        for batch in batches:
-            keys = [k for text in batch.column(0) for k in {*line_keys(text.as_py(), min_chars)} if k]
-            cells, count = np.unique(cells_of(keys, segments), return_counts=True)
-            twice = np.union1d(twice, np.union1d(cells[count > 1], np.intersect1d(once, cells, True)))
-            once = np.union1d(once, cells)
-        edges = np.arange(0, segments + 1) * SEGMENT_CELLS
-        ones, twos = np.searchsorted(once, edges), np.searchsorted(twice, edges)
-        filled = np.flatnonzero(np.diff(ones))
-        cut = lambda cells, at: [cells[at[i]:at[i + 1]].astype("<u2").tobytes() for i in filled]
-        yield pa.record_batch([pa.array(filled, pa.int64()), pa.array(cut(once, ones), pa.binary()),
-                               pa.array(cut(twice, twos), pa.binary())], ["segment", "once", "twice"])
-
-    return run
-
-
-def _merge(parts: pd.DataFrame) -> pd.DataFrame:
-    """Cells of one segment filled twice, within one task or by two."""
-    count = np.zeros(SEGMENT_CELLS, "int64")
-    for cells in [*parts["once"], *parts["twice"]]:
-        count[np.frombuffer(cells, "<u2")] += 1
-    return pd.DataFrame({"segment": parts["segment"][:1], "twice": [np.packbits(count > 1).tobytes()]})
+def key_halves(keys: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(keys), "<u8").reshape(-1, 2)
 
 
 def repeated_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """``doc_id, drop``: for each document that loses lines, their keys. Takes
     ``doc_id, text``. A key found in ``min_docs`` documents stays in the one with
     the largest id only."""
-    spark = docs.sparkSession
     lines = docs.agg(F.sum(1 + F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))))).first()[0]
-    segments = min(MAX_SEGMENTS, -(-CELLS_PER_LINE * (lines or 1) // SEGMENT_CELLS))
-    merged = (docs.select("text").mapInArrow(_seen(min_chars, segments), "segment bigint, once binary, twice binary")
-              .groupBy("segment").applyInPandas(_merge, "segment bigint, twice binary"))
-    twice = bytearray(segments * SEGMENT_CELLS // 8)
-    for row in merged.collect():
-        twice[row.segment * SEGMENT_CELLS // 8:(row.segment + 1) * SEGMENT_CELLS // 8] = row.twice
-    seen_twice = spark.sparkContext.broadcast(bytes(twice))
+
+    def long_lines(text: str | None) -> list[bytes]:
+        return [key for key in {*line_keys(text, min_chars)} if key]
+
+    seen = seen_twice(docs.select("text"), lambda text: key_halves(long_lines(text)), lines or 0)
 
     def suspects():
-        cells_seen = np.frombuffer(seen_twice.value, "u1")
+        repeated = seen()
 
         def of(text: str | None) -> list[bytes]:
-            keys = [k for k in {*line_keys(text, min_chars)} if k]
-            cells = cells_of(keys, segments)
-            seen = (cells_seen[cells >> 3] >> (7 - (cells & 7)) & 1).all(axis=1)
-            return [k for k, again in zip(keys, seen) if again]
+            keys = long_lines(text)
+            return [key for key, again in zip(keys, repeated(key_halves(keys))) if again]
 
         return of
 

@@ -9,18 +9,24 @@ document reject what is too short or repeats itself.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-PUNCTUATION = r"[!-/:-@\[-`{-~]"
+# A line fails with one word four times in a row, with three separators of a
+# menu, or with four words in a row that end in several marks.
+FAILING = (r" (\S++) \1 \1 \1 "
+           r"|[|>»›](?:[^|>»›]*+[|>»›]){2}"
+           r"|(?:[!-/:-@\[-`{-~]{2,}+[^!-/:-@\[-`{-~]{1,30}+){3}[!-/:-@\[-`{-~]{2}")
 
 # Phrases of page furniture: a short line with one of them is no prose.
-BOILERPLATE = (
-    r"(?i)\b(cookies?|javascript|lorem ipsum|all rights reserved|terms of (use|service)|privacy policy|"
-    r"log ?in|sign (in|up)|subscribe|newsletter|read more|click here|share (this|on)|licensed under)\b")
+BOILERPLATE = ("cookie", "javascript", "lorem ipsum", "all rights reserved", "terms of use", "terms of service",
+               "privacy policy", "log in", "sign up", "subscribe", "newsletter", "read more", "click here",
+               "licensed under")
 
 WINDOW = 8
 
@@ -35,9 +41,10 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
 
 
-def repeated_words(words: Column, window: int = WINDOW) -> Column:
-    """Number of words inside runs of ``window`` words that occur twice or more
-    in the array, the first occurrence included. Runs are compared by hash."""
+def repeated_words(words: Column) -> Column:
+    """Number of words inside runs of eight words that occur twice or more in
+    the array, the first occurrence included. Runs are compared by a hash that
+    grows from two words to four and eight."""
 
     def covered(hashes: Column) -> Column:
         runs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -48,25 +55,27 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
             return F.sort_array(F.transform(again, lambda run: run["i"]))
 
         gaps = let(let(runs, starts), lambda at: F.transform(
-            at, lambda start, k: F.least(F.lit(window), F.coalesce(F.get(at, k + 1) - start, F.lit(window)))))
+            at, lambda start, k: F.least(F.lit(WINDOW), F.coalesce(F.get(at, k + 1) - start, F.lit(WINDOW)))))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
+    def doubled(hashes: Column, step: int) -> Column:
+        return let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + step))))
+
     def count(words: Column) -> Column:
-        hashes = F.transform(F.sequence(F.lit(1), F.size(words) - (window - 1)),
-                             lambda i: F.xxhash64(F.slice(words, i, window)))
-        return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
+        hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+        for step in (2, 4):
+            hashes = doubled(hashes, step)
+        whole = F.slice(hashes, 1, F.size(words) - (WINDOW - 1))
+        return let(whole, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
 
-    return F.when(F.size(words) > window, let(words, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW, let(words, count)).otherwise(0)
 
 
 def good_line(line: Column) -> Column:
     """Whether a line reads as prose; blank lines do."""
-    marks = F.length(line) - F.length(F.regexp_replace(line, PUNCTUATION, ""))
-    punctuated = marks > 0.18 * F.length(line) + 2
-    navigation = line.rlike(r"(\|[^|]*){3}|([>»›/] ?\S+ ?){4}$")
-    boilerplate = (F.length(line) < 200) & line.rlike(BOILERPLATE)
-    one_word = line.rlike(r"(?:^| )(\S+)(?: \1){3}(?: |$)")
-    return ~(punctuated | navigation | boilerplate | one_word)
+    short = F.length(line) < 200
+    furniture = let(F.lower(line), lambda low: reduce(or_, (low.contains(phrase) for phrase in BOILERPLATE)))
+    return ~(line.rlike(FAILING) | (short & furniture))
 
 
 def quality_verdicts(docs: DataFrame, *, text_col: str = "text", min_words: int = 20,
