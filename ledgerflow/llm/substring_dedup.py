@@ -1,11 +1,11 @@
 """Remove passages that occurred before, by difference-cover anchors.
 
-A difference cover modulo 13 holds, for any two positions, a common step of at
-most 12 words that takes both onto the cover. So runs of 8 words are hashed only
-where their position modulo 13 is in the cover, and any two equal passages of 20
+A difference cover modulo 7 holds, for any two positions, a common step of at
+most 6 words that takes both onto the cover. So runs of 14 words are hashed only
+where their position modulo 7 is in the cover, and any two equal passages of 20
 words share such an anchor. Around anchors that occur twice, the match is
-extended to whole windows of 20 words, which are compared exactly by a 128-bit
-hash to find the first of each.
+extended to whole windows of 20 words, which are compared by a 96-bit hash to
+find the first of each.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from xxhash import xxh64_intdigest
 from ledgerflow.llm.seen_twice import seen_twice
 from ledgerflow.llm.spans import covered, with_spans
 
-PERIOD = 13
-COVER = np.isin(np.arange(PERIOD), (0, 1, 3, 9))
+PERIOD = 7
+COVER = np.isin(np.arange(PERIOD), (0, 1, 3))
 WINDOW = 20
 ANCHOR = WINDOW - PERIOD + 1
 FLUSH_WINDOWS = 1_000_000
@@ -38,7 +38,7 @@ def join_hash(left: np.ndarray, right: np.ndarray, lane: int) -> np.ndarray:
 
 
 def window_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit hashes of the 8 words and of the 20 words at each position.
+    """Two 64-bit hashes of the 14 words and of the 20 words at each position.
     Nothing for texts of fewer than 20 words."""
     words = (text or "").encode().split()
     if len(words) < WINDOW:
@@ -50,7 +50,7 @@ def window_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         four = join_hash(two[:-2], two[2:], lane)
         eight = join_hash(four[:-4], four[4:], lane)
         sixteen = join_hash(eight[:-8], eight[8:], lane)
-        anchors.append(eight)
+        anchors.append(join_hash(join_hash(eight[:-4], four[8:], lane)[:-2], two[12:], lane))
         windows.append(join_hash(sixteen[:-4], four[16:], lane))
     return np.stack(anchors, 1), np.stack(windows, 1)
 
@@ -62,26 +62,23 @@ def anchor_keys(text: str | None) -> np.ndarray:
 
 def _candidates(seen):
     """Windows around repeated anchors. Of equal windows in one task only the
-    first is sent on; the others are known to be repeats."""
+    first is sent on, with zero ``repeats``; the others are known to be repeats
+    and leave as runs of that many windows."""
 
     def first_of_each(parts: list[tuple]) -> pa.RecordBatch:
         hashes, docs, starts = (np.concatenate(x) for x in zip(*parts))
         order = np.lexsort((starts, docs, hashes[:, 1], hashes[:, 0]))
-        hashes, docs, starts = hashes[order], docs[order], starts[order]
-        again = np.r_[False, (hashes[1:] == hashes[:-1]).all(axis=1)]
-        late = np.flatnonzero(again)
-        late = late[np.lexsort((starts[late], docs[late]))]
-        new_run = np.r_[True, (np.diff(docs[late]) != 0) | (np.diff(starts[late]) != 1)][:len(late)]
-        begin = np.flatnonzero(new_run)
-        last = np.r_[begin[1:], len(late)][:len(begin)] - 1
-        first = ~again
-        columns = [np.r_[hashes[first, 0], docs[late[begin]].view("u8") * np.uint64(LANES[0])].view("i8"),
-                   np.r_[hashes[first, 1], np.zeros(len(begin), "u8")].view("i8"),
-                   np.r_[docs[first], docs[late[begin]]],
-                   np.r_[starts[first], starts[late[begin]]].astype("i4"),
-                   np.r_[starts[first] + 1, starts[late[last]] + 1].astype("i4"),
-                   np.r_[np.zeros(first.sum(), bool), np.ones(len(begin), bool)]]
-        return pa.record_batch([pa.array(c) for c in columns], ["h1", "h2", "doc_id", "start", "stop", "again"])
+        again = np.r_[False, (hashes[order[1:]] == hashes[order[:-1]]).all(axis=1)]
+        first, late = np.sort(order[~again]), np.sort(order[again])
+        begin = np.flatnonzero(np.r_[True, (np.diff(docs[late]) != 0) | (np.diff(starts[late]) != 1)][:len(late)])
+        size = np.diff(np.r_[begin, len(late)])
+        begin = late[begin]
+        columns = [np.r_[hashes[first, 0], docs[begin].view("u8") * np.uint64(LANES[0])].view("i8"),
+                   np.r_[hashes[first, 1] >> np.uint64(32), np.zeros(len(begin), "u8")].astype("u4").view("i4"),
+                   np.r_[docs[first], docs[begin]],
+                   np.r_[starts[first], starts[begin]].astype("i4"),
+                   np.r_[np.zeros(len(first), "i4"), size].astype("i4")]
+        return pa.record_batch([pa.array(c) for c in columns], ["h1", "h2", "doc_id", "start", "repeats"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, parts, size = seen(), [], 0
@@ -107,11 +104,13 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All but the first of equal windows, from rows in order of their hash."""
     last = None
     for batch in batches:
-        h1, h2, again = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1, 5))
+        h1, h2, doc, start, size = (column.to_numpy() for column in batch.columns)
         if len(h1):
-            same = np.r_[last == (h1[0], h2[0]), (h1[1:] == h1[:-1]) & (h2[1:] == h2[:-1])]
+            same = np.r_[last == (h1[0], h2[0]), (h1[1:] == h1[:-1]) & (h2[1:] == h2[:-1])] & (size == 0)
             last = (h1[-1], h2[-1])
-            yield batch.select(["doc_id", "start", "stop"]).filter(pa.array(same | again))
+            gone = same | (size > 0)
+            yield pa.record_batch([pa.array(doc[gone]), pa.array(start[gone]),
+                                   pa.array(start[gone] + np.maximum(size[gone], 1))], ["doc_id", "start", "stop"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -119,9 +118,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     earlier too, in a smaller ``doc_id`` or before in the same text."""
     docs = docs.where("doc_id is not null")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    seen = seen_twice(docs.select("text"), anchor_keys, chars * 4 // PERIOD // 6)
-    found = docs.mapInArrow(_candidates(seen), "h1 bigint, h2 bigint, doc_id bigint, start int, stop int, again boolean")
-    return (found.repartition("h1").sortWithinPartitions("again", "h1", "h2", "doc_id", "start")
+    seen = seen_twice(docs.select("text"), anchor_keys, chars * 3 // PERIOD // 6)
+    found = docs.mapInArrow(_candidates(seen), "h1 bigint, h2 int, doc_id bigint, start int, repeats int")
+    return (found.repartition("h1").sortWithinPartitions(F.col("repeats") > 0, "h1", "h2", "doc_id", "start")
             .mapInArrow(_repeats, "doc_id bigint, start int, stop int"))
 
 

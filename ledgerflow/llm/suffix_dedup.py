@@ -1,7 +1,7 @@
 """Remove every byte string of a set length that occurs elsewhere, with suffix
 arrays.
 
-Windows of the set length are dealt by their smallest hashed 16-byte string, so
+Windows of the set length are dealt by their smallest hashed 96-byte string, so
 equal windows meet whatever surrounds them. Neighbouring windows with the same
 smallest hash travel as one piece of text, and only if that hash occurs twice.
 Equal pieces are repeats as a whole. Where different pieces meet, their suffixes
@@ -26,7 +26,7 @@ from ledgerflow.llm.substring_dedup import LANES, join_hash
 from ledgerflow.llm.suffix_array import suffix_array
 
 WINDOW = 200
-ANCHOR = 16
+ANCHOR = 96
 FLUSH_BYTES = 32 << 20
 
 
@@ -36,8 +36,9 @@ def pieces_of(data: bytes) -> list[tuple[int, int, int, bool]]:
     if len(data) < WINDOW:
         return []
     hashes = np.frombuffer(data, "u1").astype("u8")
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4, 8, 16):
         hashes = join_hash(hashes[:-step], hashes[step:], LANES[0])
+    hashes = join_hash(join_hash(hashes[:-32], hashes[32:], LANES[0])[:-32], hashes[64:], LANES[0])
     span = WINDOW - ANCHOR + 1
     least, width = hashes, 1
     while 2 * width <= span:
@@ -114,14 +115,19 @@ def equal_windows(pieces: list[bytes]) -> list[list[int]]:
     return [sorted(f) for f in found]
 
 
+def repeats_itself(piece: bytes) -> bool:
+    windows = len(piece) - WINDOW + 1
+    return len({piece[at:at + WINDOW] for at in range(windows)}) < windows
+
+
 def repeats_among(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
     """Repeated windows of the pieces that share a hash: ``doc_id, start, stop``."""
     places: dict[bytes, list[tuple]] = {}
     for row in rows:
         places.setdefault(row[1], []).append(row)
     whole = {piece: len(own) > 1 or own[0][5] for piece, own in places.items()}
-    partly = {}
-    if not all(whole.values()):
+    partly: dict[bytes, list[int]] = {piece: [] for piece in places}
+    if not all(whole.values()) and (len(places) > 1 or repeats_itself(rows[0][1])):
         partly = dict(zip(places, equal_windows(list(places))))
     for piece, own in places.items():
         if whole[piece]:
@@ -172,7 +178,7 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     none. A NULL text counts as empty."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    seen = seen_twice(texts.select("text"), piece_keys, 2 * size // WINDOW)
+    seen = seen_twice(texts.select("text"), piece_keys, 2 * size // (WINDOW - ANCHOR))
     found = (texts.mapInArrow(_pieces(seen), "key bigint, piece binary, doc_id bigint, start int, stop int, again boolean")
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(_repeats, "doc_id bigint, start int, stop int"))
