@@ -29,9 +29,8 @@ TYPE_NAMES = ("decimal", "date", "timestamp")
 # Fields that exist only after typing, built from two raw text fields.
 TIMESTAMP_PARTS = {"transaction_timestamp": ("transaction_date", "transaction_time")}
 
-# The rule table is configuration, not data; refuse anything implausibly large
-# before bringing it to the driver.
-MAX_RULES = 10_000
+# Fields that Silver lifts out of a nested raw field.
+NESTED_FIELDS = {"province": "location.province"}
 
 
 @dataclass(frozen=True)
@@ -47,9 +46,6 @@ class Rule:
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read the rule table into plan-building objects, ordered by rule_id."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table has {n} rows, more than {MAX_RULES}")
     out = [
         Rule(
             rule_id=int(r["rule_id"]),
@@ -87,7 +83,9 @@ def failure(rule: Rule, columns: Sequence[str] = ()) -> Column:
     if fam == TYPE_CHECK and rule.field in TIMESTAMP_PARTS and rule.field not in columns:
         d, t = (F.col(c) for c in TIMESTAMP_PARTS[rule.field])
         return d.isNotNull() & t.isNotNull() & combine_timestamp(d, t).isNull()
-    c = F.col(rule.field)
+    nested = NESTED_FIELDS.get(rule.field)
+    lifted = nested and rule.field not in columns and nested.partition(".")[0] in columns
+    c = F.col(nested if lifted else rule.field)
     if fam == NULL_CHECK:
         return c.isNull()
     if fam == TYPE_CHECK:

@@ -33,11 +33,17 @@ from ledgerflow.streaming.events import decode_lines, first_deliveries
 
 def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``target`` whose key is not in ``updates``, plus all ``updates``.
-    ``updates`` must already be unique on ``key``. Target rows with a NULL key
-    are kept (a NULL key matches nothing)."""
-    keys = updates.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = target.join(keys, key, "left_anti").select(*target.columns)
-    return kept.unionByName(updates.select(*target.columns))
+    ``updates`` must already be unique on ``key``. A NULL key matches nothing:
+    target rows without a key are kept, and updates without one are added unless
+    the target holds the same row, so applying updates twice equals once."""
+    has_key = F.col(key).isNotNull()
+    updates = updates.select(*target.columns)
+    keys = updates.select(key).where(has_key).distinct()
+    without_key = target.where(~has_key)
+    return (target.where(has_key).join(keys, key, "left_anti").select(*target.columns)
+            .unionByName(updates.where(has_key))
+            .unionByName(without_key)
+            .unionByName(updates.where(~has_key).exceptAll(without_key)))
 
 
 def _newest_first(df: DataFrame) -> list[Column]:

@@ -14,23 +14,45 @@ from ledgerflow.functions import cast_money, combine_timestamp, signed_amount
 from ledgerflow.operators.dedup import first_per_key
 from ledgerflow.schemas import TRANSACTION
 
-CORRUPT = "_corrupt_record"
-EVENT_JSON = T.StructType(list(TRANSACTION.fields) + [T.StructField(CORRUPT, T.StringType())])
 LINE_META = ["line_id", "file_name", "line_no", "arrived_at"]
 
 
+def _json_object(line: Column) -> Column:
+    """The line as a variant, or NULL unless it is exactly one JSON object.
+
+    The parser stops behind the first value, so the line is parsed as the first
+    of two array elements. The second is a digest of the line, which no line can
+    contain; anything behind the object would push it from its place."""
+    end = F.sha2(line, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.schema_of_variant(F.try_variant_get(pair, "$[0]", "variant")).startswith("OBJECT")
+             & (F.try_variant_get(pair, "$[1]", "string") == end)
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def _field(source: Column, path: str, kind: T.DataType) -> Column:
+    """One declared field; a struct is NULL unless its value is an object."""
+    if isinstance(kind, T.StructType):
+        inner = F.struct(*[_field(source, f"{path}.{f.name}", f.dataType).alias(f.name) for f in kind.fields])
+        is_object = F.schema_of_variant(F.try_variant_get(source, path, "variant")).startswith("OBJECT")
+        return F.when(is_object, inner)
+    return F.try_variant_get(source, path, kind.simpleString())
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Line metadata, the raw event fields, and ``corrupt``: true for an empty
-    or blank line or one that is not a complete JSON object. Amount keeps the
-    text of its JSON value (number or string)."""
-    parsed = F.from_json("line", EVENT_JSON,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    df = lines.withColumn("__e", parsed)
-    corrupt = F.col("__e").isNull() | F.col(f"__e.{CORRUPT}").isNotNull()
+    or blank line or one that is not exactly one JSON object; an object that
+    names a field twice is not. Amount keeps the exact value of a number or the
+    text of a string; numbers with an exponent give NULL."""
+    df = lines.withColumn("__e", _json_object(F.col("line")))
+    fields = {f.name: _field(F.col("__e"), f"$.{f.name}", f.dataType) for f in TRANSACTION.fields}
+    floating = F.schema_of_variant(F.try_variant_get("__e", "$.amount", "variant")) == "DOUBLE"
+    fields["amount"] = F.when(~floating, fields["amount"])
     return df.select(
         *[c for c in LINE_META if c in lines.columns], "line",
-        *[F.col(f"__e.{f.name}").alias(f.name) for f in TRANSACTION.fields],
-        corrupt.alias("corrupt"),
+        *[value.alias(name) for name, value in fields.items()],
+        F.col("__e").isNull().alias("corrupt"),
     )
 
 
