@@ -159,7 +159,9 @@ def read_archives(archives: DataFrame, *, chunk_bytes: int = CHUNK_BYTES, with_d
     type, chunk number, data, and the payload's size and SHA-1 so far. Empty
     payloads and revisits have one empty chunk. ``with_data=False`` leaves the
     data out once it is digested. A damaged archive is an error."""
-    return archives.select("path").repartition("path").mapInArrow(
+    # A set number of partitions: adaptive execution would join the few bytes of
+    # all names into one, and one task would read every archive.
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(
         _read(chunk_bytes, with_data),
         "record_id string, record_type string, refers_to string, chunk bigint, is_last boolean, data binary, "
         "payload_bytes bigint, digest_so_far string, declared_digest string")
