@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.quality import Rule, load_rules
 from ledgerflow.plans.layers import Batch, build_batch
-from ledgerflow.session import use_utc
+from ledgerflow.session import split_hot_keys, use_utc
 from ledgerflow.sources.files import read_extract
 
 # Default run parameters: processing time of the batch and the date ages are
@@ -56,6 +56,7 @@ class Extracts:
 
 def read_extracts(spark: SparkSession, input_dir: str) -> Extracts:
     use_utc(spark)
+    split_hot_keys(spark)
     return Extracts(
         spark=spark,
         customers=read_extract(spark, input_dir, CUSTOMERS),

@@ -280,6 +280,21 @@ class Batch:
     orphan_transactions: DataFrame
 
 
+@dataclass
+class StoredLayers:
+    """The tables that reports read, from a finished run."""
+    enriched: DataFrame
+    silver_transactions: DataFrame
+    dim_accounts: DataFrame
+    dim_customers: DataFrame
+
+
+def stored_layers(silver: DataFrame, accounts: DataFrame, customers: DataFrame) -> StoredLayers:
+    """Stored Silver transactions with the keys of their account and customer."""
+    enriched = left_join_nonnull(silver, account_lookup(accounts, customers), "account_id")
+    return StoredLayers(enriched, silver, accounts, customers)
+
+
 def build_batch(
     customers: DataFrame,
     accounts: DataFrame,

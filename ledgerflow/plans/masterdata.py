@@ -107,6 +107,38 @@ def account_status_changes(spark: SparkSession, input_dir: str) -> DataFrame:
                                      F.col("account_status").alias("new_status"))
 
 
+# Master data whose changes make a new version; balances and activity move daily.
+TRACKED = ["customer_id", "account_type", "account_status", "open_date", "product_tier",
+           "digital_channel", "credit_limit"]
+
+
+def account_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of each account's master data with the period it was valid,
+    written as a table."""
+    history = account_versions(read_extracts(spark, input_dir).accounts,
+                               read_extract(spark, input_dir, ACCOUNT_UPDATES))
+    return store(history, f"{output_root(spark, output_dir, 'history')}/account_history")
+
+
+def account_versions(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Versions from the first master rows and the later extracts. Of several rows
+    for one account and extract, the first in text order counts. Extracts without
+    a change extend the version before them; a value that changes back starts a
+    new one."""
+    raw = accounts.select(*ACCOUNT_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at")).unionByName(
+        updates.select(*ACCOUNT_COLUMNS, "extracted_at"))
+    states = first_per_key(raw.withColumn("__state", F.struct("account_id", "extracted_at")), "__state",
+                           text_sort_key(*ACCOUNT_COLUMNS), keep_null_keys=False)
+    typed = L.silver_accounts(states).withColumnRenamed("customer_ref", "customer_id")
+    in_time = Window.partitionBy("account_id").orderBy("extracted_at")
+    now = F.struct(*TRACKED)
+    changes = (typed.withColumn("__same", F.lag(now).over(in_time).eqNullSafe(now)).where(~F.col("__same"))
+               .withColumn("__next", F.lead("extracted_at").over(in_time)))
+    return changes.select("account_id", F.row_number().over(in_time).cast("int").alias("version"), *TRACKED,
+                          F.col("extracted_at").alias("valid_from"), F.col("__next").alias("valid_to"),
+                          F.col("__next").isNull().alias("is_current"))
+
+
 def upsert_fact_transactions(spark: SparkSession, input_dir: str,
                              output_dir: str | None = None,
                              run_ts: dt.datetime | str = DEFAULT_RUN_TS) -> DataFrame:

@@ -4,6 +4,9 @@ Every report works at the grain it needs as early as possible: fact rows are
 aggregated per account or customer (map-side combined, so a hot account costs
 no more than a cold one) before any dimension is joined, and dimension joins
 are between tables of dimension size.
+
+Given ``tables``, a report reads those stored layers; otherwise it builds what it
+needs from the raw extracts in ``input_dir``.
 """
 
 from __future__ import annotations
@@ -14,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.context import DEFAULT_AS_OF, date_literal, load_batch
-from ledgerflow.plans.layers import CLEAN, Batch
+from ledgerflow.plans.layers import CLEAN, Batch, StoredLayers
 from ledgerflow.schemas import MONEY_SUM
 
+Tables = Batch | StoredLayers
 DEBIT, CREDIT, FEE, REVERSAL = "DEBIT", "CREDIT", "FEE", "REVERSAL"
 
 
@@ -25,13 +29,13 @@ def _sum_money(c: Column, zero: bool = True) -> Column:
     return F.coalesce(s, F.lit(0).cast(MONEY_SUM)) if zero else s
 
 
-def _fact(b: Batch) -> DataFrame:
+def _fact(b: Tables) -> DataFrame:
     """Fact rows with their natural keys (account_id and the account's
     customer_id come from the same lookup that produced the surrogate keys)."""
     return b.enriched.where(F.col("customer_sk").isNotNull())
 
 
-def _clean(b: Batch, *types: str) -> DataFrame:
+def _clean(b: Tables, *types: str) -> DataFrame:
     df = _fact(b).where(F.col("dq_flag").isNull())
     return df.where(F.col("transaction_type").isin(list(types))) if types else df
 
@@ -47,9 +51,9 @@ def _share(df: DataFrame, part: str, *group: str) -> DataFrame:
 
 # ------------------------------------------------------------ account flows
 
-def account_net_flows(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_net_flows(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Per account, clean debits and credits netted, with the latest time."""
-    df = _clean(load_batch(spark, input_dir))
+    df = _clean(tables or load_batch(spark, input_dir))
     return (
         df.groupBy("account_id").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -65,10 +69,10 @@ def account_net_flows(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def daily_net_flow(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_net_flow(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Per account and day, clean credits minus debits and the running total.
     The running window runs over the per-day aggregate, one row per day."""
-    df = _clean(load_batch(spark, input_dir), DEBIT, CREDIT)
+    df = _clean(tables or load_batch(spark, input_dir), DEBIT, CREDIT)
     daily = df.groupBy("account_id", "transaction_date").agg(
         _sum_money(F.when(_is(CREDIT), F.col("amount")).otherwise(-F.col("amount")))
         .alias("day_net"))
@@ -77,9 +81,9 @@ def daily_net_flow(spark: SparkSession, input_dir: str) -> DataFrame:
     return daily.withColumn("running_net", F.sum("day_net").over(w).cast(MONEY_SUM))
 
 
-def non_balance_movements(spark: SparkSession, input_dir: str) -> DataFrame:
+def non_balance_movements(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Per account, clean fees and reversals, which live balances ignore."""
-    df = _clean(load_batch(spark, input_dir), FEE, REVERSAL)
+    df = _clean(tables or load_batch(spark, input_dir), FEE, REVERSAL)
     return df.groupBy("account_id").agg(
         F.count_if(_is(FEE)).alias("fees"),
         _sum_money(F.when(_is(FEE), F.col("amount"))).alias("fee_amount"),
@@ -88,10 +92,11 @@ def non_balance_movements(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def top_accounts_by_volume(spark: SparkSession, input_dir: str, k: int = 20) -> DataFrame:
+def top_accounts_by_volume(spark: SparkSession, input_dir: str, tables: Tables | None = None,
+                           k: int = 20) -> DataFrame:
     """The k accounts with the most fact rows. The top-k is taken per partition
     and merged (no global sort); the total is a scalar subquery."""
-    fact = _fact(load_batch(spark, input_dir))
+    fact = _fact(tables or load_batch(spark, input_dir))
     per_account = fact.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("rows"),
         _sum_money(F.col("amount"), zero=False).alias("amount"),
@@ -106,7 +111,7 @@ def top_accounts_by_volume(spark: SparkSession, input_dir: str, k: int = 20) ->
     )
 
 
-def velocity_alerts(spark: SparkSession, input_dir: str, n: int = 5,
+def velocity_alerts(spark: SparkSession, input_dir: str, tables: Tables | None = None, n: int = 5,
                     window_seconds: int = 600, bucket_seconds: int = 3600) -> DataFrame:
     """Accounts with at least ``n`` clean debits within ``window_seconds``.
 
@@ -118,7 +123,7 @@ def velocity_alerts(spark: SparkSession, input_dir: str, n: int = 5,
     """
     if bucket_seconds < window_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
-    df = _clean(load_batch(spark, input_dir), DEBIT).where(
+    df = _clean(tables or load_batch(spark, input_dir), DEBIT).where(
         F.col("transaction_timestamp").isNotNull())
     base = df.select("account_id", F.col("transaction_timestamp").alias("ts"),
                      F.unix_seconds("transaction_timestamp").alias("t"))
@@ -143,22 +148,24 @@ def count_in_windows(rows: DataFrame, window_seconds: int, bucket_seconds: int)
     """
     if bucket_seconds < window_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
-    base = rows.withColumn("bucket", F.floor(F.col("t") / bucket_seconds))
-    anchors = base.withColumn("anchor", F.lit(True))
-    tails = (base.where(F.col("t") - F.col("bucket") * bucket_seconds < window_seconds)
-             .withColumn("bucket", F.col("bucket") - 1).withColumn("anchor", F.lit(False)))
+    own = F.floor(F.col("t") / bucket_seconds)
+    early = F.col("t") - own * bucket_seconds < window_seconds
+    copies = F.array(F.struct(own.alias("bucket"), F.lit(True).alias("anchor")),
+                     F.when(early, F.struct((own - 1).alias("bucket"), F.lit(False).alias("anchor"))))
+    spread = (rows.withColumn("copy", F.explode(copies)).where("copy is not null")
+              .select(*rows.columns, "copy.bucket", "copy.anchor"))
     w = (Window.partitionBy("account_id", "bucket").orderBy("t")
          .rangeBetween(0, window_seconds))
-    return (anchors.unionByName(tails)
-            .withColumn("in_window", F.count(F.lit(1)).over(w))
+    return (spread.withColumn("in_window", F.count(F.lit(1)).over(w))
             .where("anchor").drop("anchor", "bucket"))
 
 
-def amount_outliers(spark: SparkSession, input_dir: str, min_rows: int = 10,
+def amount_outliers(spark: SparkSession, input_dir: str, tables: Tables | None = None,
+                    min_rows: int = 10,
                     z_min: float = 4.0) -> DataFrame:
     """Clean debits at least ``z_min`` sample deviations above their account's
     mean. Statistics are aggregated per account, then joined back."""
-    df = _clean(load_batch(spark, input_dir), DEBIT).select(
+    df = _clean(tables or load_batch(spark, input_dir), DEBIT).select(
         "transaction_id", "account_id", "amount")
     stats = (df.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -173,9 +180,9 @@ def amount_outliers(spark: SparkSession, input_dir: str, min_rows: int = 10,
 
 # ------------------------------------------------------------ categories
 
-def monthly_spend_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_spend_by_category(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Clean debit spending per calendar month and merchant category."""
-    df = _clean(load_batch(spark, input_dir), DEBIT)
+    df = _clean(tables or load_batch(spark, input_dir), DEBIT)
     return (
         df.groupBy(F.trunc("transaction_date", "month").alias("month"), "merchant_category")
         .agg(F.count(F.lit(1)).alias("debits"),
@@ -185,16 +192,16 @@ def monthly_spend_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def channel_mix_by_province(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_mix_by_province(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Share of fact rows per channel within each transaction province."""
-    df = _fact(load_batch(spark, input_dir))
+    df = _fact(tables or load_batch(spark, input_dir))
     counted = df.groupBy("province", "channel").agg(F.count(F.lit(1)).alias("rows"))
     return _share(counted, "rows", "province")
 
 
-def fee_income_by_tier(spark: SparkSession, input_dir: str) -> DataFrame:
+def fee_income_by_tier(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Monthly clean fee income per product tier."""
-    b = load_batch(spark, input_dir)
+    b = tables or load_batch(spark, input_dir)
     per_account = (_clean(b, FEE)
                    .groupBy("account_sk", F.trunc("transaction_date", "month").alias("month"))
                    .agg(F.count(F.lit(1)).alias("fees"), F.sum("amount").alias("income")))
@@ -206,11 +213,11 @@ def fee_income_by_tier(spark: SparkSession, input_dir: str) -> DataFrame:
                  F.count_distinct("account_sk").alias("accounts")))
 
 
-def approx_amount_quantiles_by_category(spark: SparkSession, input_dir: str,
+def approx_amount_quantiles_by_category(spark: SparkSession, input_dir: str, tables: Tables | None = None,
                                         accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile clean debit per category,
     from mergeable quantile sketches (rank error about 1/accuracy)."""
-    df = _clean(load_batch(spark, input_dir), DEBIT)
+    df = _clean(tables or load_batch(spark, input_dir), DEBIT)
     q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (df.groupBy("merchant_category")
             .agg(F.count(F.lit(1)).alias("debits"), q.alias("q"))
@@ -218,9 +225,48 @@ def approx_amount_quantiles_by_category(spark: SparkSession, input_dir: str,
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+def merchant_category_drift(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
+    """Month-over-month change in clean debits per merchant category, to spot
+    merchants that were given another category."""
+    df = _clean(tables or load_batch(spark, input_dir), DEBIT)
+    return month_over_month(
+        df.groupBy(F.trunc("transaction_date", "month").alias("month"), "merchant_category")
+        .agg(F.count(F.lit(1)).alias("debits"), _sum_money(F.col("amount")).alias("spend")))
+
+
+def month_over_month(monthly: DataFrame) -> DataFrame:
+    """Each category's ``debits`` and ``spend`` against the calendar month before.
+    ``monthly`` has one row per month and category. A category with rows in only
+    one of the two months has a row as well; growth from nothing is NULL. Rows
+    without a month are left out."""
+    none, no_money = F.lit(0).cast("long"), F.lit(0).cast(MONEY_SUM)
+    sides = F.array(
+        F.struct(F.col("month"), F.col("debits"), F.col("spend"), none.alias("debits_before"),
+                 no_money.alias("spend_before")),
+        F.struct(F.add_months("month", 1).alias("month"), none.alias("debits"), no_money.alias("spend"),
+                 F.col("debits").alias("debits_before"), F.col("spend").alias("spend_before")))
+    sums = ["debits", "spend", "debits_before", "spend_before"]
+    whole = Window.partitionBy()
+    both = (monthly.where("month is not null").select("merchant_category", F.explode(sides).alias("s"))
+            .groupBy("s.month", "merchant_category").agg(*[F.sum(f"s.{c}").alias(c) for c in sums])
+            .withColumn("earliest", F.min("month").over(whole))
+            .withColumn("latest", F.max(F.when(F.col("debits") > 0, F.col("month"))).over(whole))
+            .where("month > earliest and month <= latest"))
+
+    def growth(c: str) -> Column:
+        before = F.col(f"{c}_before").cast("double")
+        return F.when(before != 0, F.col(f"{c}_change").cast("double") / before)
+
+    return (both.withColumn("debits_change", F.col("debits") - F.col("debits_before"))
+            .withColumn("spend_change", (F.col("spend") - F.col("spend_before")).cast(MONEY_SUM))
+            .select("month", "merchant_category", "debits", "debits_change",
+                    growth("debits").alias("debits_growth"), F.col("spend").cast(MONEY_SUM).alias("spend"),
+                    "spend_change", growth("spend").alias("spend_growth")))
+
+
 # ------------------------------------------------------------ customers
 
-def _per_customer(b: Batch) -> DataFrame:
+def _per_customer(b: Tables) -> DataFrame:
     """Fact activity aggregated per customer_sk."""
     clean = F.col("dq_flag").isNull()
     return _fact(b).groupBy("customer_sk").agg(
@@ -232,9 +278,9 @@ def _per_customer(b: Batch) -> DataFrame:
     )
 
 
-def customer_360(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_360(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """One row per customer: accounts held, opening balances, activity, flags."""
-    b = load_batch(spark, input_dir)
+    b = tables or load_batch(spark, input_dir)
     accounts = b.dim_accounts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.sum("current_balance").cast(MONEY_SUM).alias("total_balance"))
@@ -253,10 +299,10 @@ def customer_360(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def spend_by_segment_age_band(spark: SparkSession, input_dir: str,
+def spend_by_segment_age_band(spark: SparkSession, input_dir: str, tables: Tables | None = None,
                               as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Clean debit spending per customer segment and age band."""
-    b = load_batch(spark, input_dir, as_of=as_of)
+    b = tables or load_batch(spark, input_dir, as_of=as_of)
     per_customer = _clean(b, DEBIT).groupBy("customer_sk").agg(
         F.count(F.lit(1)).alias("debits"), F.sum("amount").alias("spend"))
     return (per_customer.join(b.dim_customers.select("customer_sk", "segment", "age_band"),
@@ -269,9 +315,9 @@ def spend_by_segment_age_band(spark: SparkSession, input_dir: str,
                         F.col("spend").cast("double") / F.col("customers")))
 
 
-def kyc_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+def kyc_exposure(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Transacting customers whose identity check is not VERIFIED."""
-    b = load_batch(spark, input_dir)
+    b = tables or load_batch(spark, input_dir)
     unverified = b.dim_customers.where(
         F.coalesce(F.col("kyc_status") != F.lit("VERIFIED"), F.lit(True)))
     return (unverified.select("customer_sk", "customer_id", "kyc_status")
@@ -281,9 +327,10 @@ def kyc_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
                     F.col("clean_credit").alias("credit_amount")))
 
 
-def high_risk_activity(spark: SparkSession, input_dir: str, min_risk: int = 8) -> DataFrame:
+def high_risk_activity(spark: SparkSession, input_dir: str, tables: Tables | None = None,
+                       min_risk: int = 8) -> DataFrame:
     """Clean activity of customers whose risk score is at least ``min_risk``."""
-    b = load_batch(spark, input_dir)
+    b = tables or load_batch(spark, input_dir)
     activity = _clean(b).groupBy("customer_sk").agg(
         F.count(F.lit(1)).alias("transactions"),
         _sum_money(F.when(_is(DEBIT), F.col("amount"))).alias("debit_amount"),
@@ -301,10 +348,10 @@ def _place(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
-def out_of_province_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+def out_of_province_spend(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Per customer, the share of clean debits made outside the home province.
     Debits are first aggregated per (customer, province), then compared."""
-    b = load_batch(spark, input_dir)
+    b = tables or load_batch(spark, input_dir)
     per_place = (_clean(b, DEBIT).where(F.col("province").isNotNull())
                  .groupBy("customer_sk", _place(F.col("province")).alias("place"))
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("spend")))
@@ -322,10 +369,10 @@ def out_of_province_spend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ accounts
 
-def credit_utilisation(spark: SparkSession, input_dir: str) -> DataFrame:
+def credit_utilisation(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """How much of each credit account's limit is drawn (balances owed are
     stored negative)."""
-    d = load_batch(spark, input_dir).dim_accounts
+    d = (tables or load_batch(spark, input_dir)).dim_accounts
     bal = F.col("current_balance")
     owed = F.when(bal < 0, -bal).when(bal.isNotNull(), F.lit(0)).cast("decimal(18,2)")
     return (d.where((F.col("account_type") == "CREDIT") & (F.col("credit_limit") > 0))
@@ -335,11 +382,11 @@ def credit_utilisation(spark: SparkSession, input_dir: str) -> DataFrame:
             .withColumn("over_limit", F.col("owed") > F.col("credit_limit")))
 
 
-def dormant_accounts(spark: SparkSession, input_dir: str,
+def dormant_accounts(spark: SparkSession, input_dir: str, tables: Tables | None = None,
                      as_of: dt.date | str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """ACTIVE accounts without any fact transaction in the ``days`` before
     ``as_of``."""
-    b = load_batch(spark, input_dir)
+    b = tables or load_batch(spark, input_dir)
     day = date_literal(as_of)
     d = F.col("transaction_date")
     activity = _fact(b).groupBy("account_sk").agg(
@@ -352,9 +399,9 @@ def dormant_accounts(spark: SparkSession, input_dir: str,
                     F.datediff(day, "last_transaction_date").cast("int").alias("days_idle")))
 
 
-def account_opening_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_opening_cohorts(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Accounts per opening month and type, and how many transacted."""
-    b = load_batch(spark, input_dir)
+    b = tables or load_batch(spark, input_dir)
     active = _fact(b).select("account_sk").distinct().withColumn("active", F.lit(1))
     return (b.dim_accounts.join(active, "account_sk", "left")
             .groupBy(F.trunc("open_date", "month").alias("open_month"), "account_type")
@@ -365,18 +412,18 @@ def account_opening_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ Silver views
 
-def daily_flag_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_flag_rates(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Per transaction date, Silver rows per flag and their share of the day."""
-    s = load_batch(spark, input_dir, with_customers=False).silver_transactions
+    s = (tables or load_batch(spark, input_dir, with_customers=False)).silver_transactions
     counted = s.groupBy("transaction_date",
                         F.coalesce("dq_flag", F.lit(CLEAN)).alias("dq_flag")).agg(
         F.count(F.lit(1)).alias("rows"))
     return _share(counted, "rows", "transaction_date")
 
 
-def session_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_summaries(spark: SparkSession, input_dir: str, tables: Tables | None = None) -> DataFrame:
     """Per digital session: transactions, accounts, time span and debit value."""
-    s = load_batch(spark, input_dir, with_customers=False).silver_transactions
+    s = (tables or load_batch(spark, input_dir, with_customers=False)).silver_transactions
     return (s.where(F.col("session_id").isNotNull())
             .groupBy("session_id").agg(
                 F.count(F.lit(1)).alias("transactions"),
@@ -389,28 +436,29 @@ def session_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
                     "span_seconds", "debit_amount"))
 
 
-def approx_daily_active_accounts(spark: SparkSession, input_dir: str,
+def approx_daily_active_accounts(spark: SparkSession, input_dir: str, tables: Tables | None = None,
                                  rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts per day (HyperLogLog++ sketches, merged
     map-side), with the exact row count."""
-    s = load_batch(spark, input_dir, with_customers=False).silver_transactions
+    s = (tables or load_batch(spark, input_dir, with_customers=False)).silver_transactions
     return (s.where(F.col("transaction_date").isNotNull() & F.col("account_id").isNotNull())
             .groupBy("transaction_date").agg(
                 F.approx_count_distinct("account_id", rsd).alias("active_accounts"),
                 F.count(F.lit(1)).alias("transactions")))
 
 
-def approx_distinct_devices_per_account(spark: SparkSession, input_dir: str,
-                                        rsd: float = 0.01) -> DataFrame:
+def approx_distinct_devices_per_account(spark: SparkSession, input_dir: str, tables: Tables | None = None,
+                                        rsd: float = 0.02) -> DataFrame:
     """Approximate distinct devices per account, with the exact row count."""
-    s = load_batch(spark, input_dir, with_customers=False).silver_transactions
+    s = (tables or load_batch(spark, input_dir, with_customers=False)).silver_transactions
     return (s.where(F.col("account_id").isNotNull())
             .groupBy("account_id").agg(
                 F.approx_count_distinct("device_id", rsd).alias("devices"),
                 F.count(F.lit(1)).alias("exact_rows")))
 
 
-def flagged_row_sample(spark: SparkSession, input_dir: str, n: int = 20,
+def flagged_row_sample(spark: SparkSession, input_dir: str, tables: Tables | None = None,
+                       n: int = 20,
                        seed: int = 7) -> DataFrame:
     """Up to ``n`` uniformly drawn Silver rows per quality flag.
 
@@ -418,7 +466,7 @@ def flagged_row_sample(spark: SparkSession, input_dir: str, n: int = 20,
     not depend on partitioning or retries. Keeping the ``n`` smallest draws per
     flag is planned as a partial top-n inside each task before the shuffle.
     """
-    s = load_batch(spark, input_dir, with_customers=False).silver_transactions
+    s = (tables or load_batch(spark, input_dir, with_customers=False)).silver_transactions
     flagged = s.where(F.col("dq_flag").isNotNull())
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in flagged.columns])
     w = Window.partitionBy("dq_flag").orderBy(draw, *[F.col(c) for c in

@@ -19,6 +19,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let adaptive execution split a skewed join even where that adds a shuffle.
+
+    Without it, a report grouped by the key it was joined on keeps a busy
+    account's rows in one task, since the join's partitioning is reused."""
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -8,20 +8,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import cast_money
+from ledgerflow.functions import cast_money, signed_amount
+from ledgerflow.operators.dedup import pick_one_per_key
 from ledgerflow.operators.quality import first_failure, rules_for
 from ledgerflow.plans import layers as L
 from ledgerflow.plans.context import (
     ACCOUNT_UPDATES,
     STREAM_LINES,
+    date_literal,
     load_batch,
     read_extracts,
     ts_literal,
 )
 from ledgerflow.plans.storage import output_root, store
+from ledgerflow.schemas import MONEY_SUM
 from ledgerflow.session import use_utc
 from ledgerflow.sources.files import read_extract
 from ledgerflow.streaming.events import (
@@ -93,6 +96,52 @@ def balance_as_of(spark: SparkSession, input_dir: str,
     return bal.select("account_id", "balance", F.col("last_ts").alias("last_event_ts"), "events")
 
 
+def daily_closing_balances(spark: SparkSession, input_dir: str,
+                           first_day: dt.date | str = "2025-12-31",
+                           last_day: dt.date | str = "2026-01-03") -> DataFrame:
+    """End-of-day balance of every account for each day of a period."""
+    accounts = pick_one_per_key(read_extracts(spark, input_dir).accounts, "account_id")
+    opening = accounts.select("account_id", cast_money("current_balance").alias("balance"))
+    return closing_balances(opening, first_deliveries(_parsed(spark, input_dir)), first_day, last_day)
+
+
+def closing_balances(opening: DataFrame, events: DataFrame, first_day: dt.date | str,
+                     last_day: dt.date | str) -> DataFrame:
+    """One row per account and day, days without events included. Events count on
+    the day they happened, however late they arrived; those before the period are
+    in its first balance. Accounts without an opening row open at 0; one whose
+    opening balance is NULL has no closing balance."""
+    first, last = date_literal(first_day), date_literal(last_day)
+    before = F.date_sub(first, 1)
+    daily = (events.where("account_id is not null and event_ts is not null")
+             .withColumn("day", F.greatest(F.to_date("event_ts"), before)).where(F.col("day") <= last)
+             .groupBy("account_id", "day")
+             .agg(F.count("*").alias("events"),
+                  F.sum(signed_amount("transaction_type", "amount")).cast(MONEY_SUM).alias("day_net")))
+    moved = daily.groupBy("account_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("day", F.struct("events", "day_net")))).alias("moves"))
+    zero = F.lit(0).cast(MONEY_SUM)
+    days = (opening.withColumn("known", F.lit(True)).join(moved, "account_id", "full")
+            .select("account_id", F.when(F.col("known"), F.col("balance")).otherwise(zero).alias("opening"), "moves",
+                    F.explode(F.sequence(before, last)).alias("day"))
+            .withColumn("move", F.try_element_at("moves", F.col("day")))
+            .select("account_id", "day", "opening", F.coalesce("move.events", F.lit(0)).cast("long").alias("events"),
+                    F.coalesce("move.day_net", zero).alias("day_net")))
+    so_far = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.withColumn("closing_balance", (F.col("opening") + F.sum("day_net").over(so_far)).cast("decimal(18,2)"))
+            .where(F.col("day") >= first).drop("opening"))
+
+
+def stream_account_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Accounts with streamed events that no account extract has, for onboarding."""
+    events = first_deliveries(_parsed(spark, input_dir)).where("account_id is not null")
+    known = read_extracts(spark, input_dir).accounts.select("account_id").unionByName(
+        read_extract(spark, input_dir, ACCOUNT_UPDATES).select("account_id"))
+    return (events.groupBy("account_id").agg(F.count("*").alias("events"), F.min("event_ts").alias("first_event_ts"),
+                                             F.max("event_ts").alias("last_event_ts"))
+            .join(known, "account_id", "left_anti"))
+
+
 def stream_overdraft_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Non-credit accounts whose live balance is below zero."""
     bal = replayed_balances(spark, input_dir)
