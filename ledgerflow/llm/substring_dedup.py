@@ -63,7 +63,8 @@ def anchor_keys(text: str | None) -> np.ndarray:
 def _candidates(seen):
     """Windows around repeated anchors. Of equal windows in one task only the
     first is sent on, with zero ``repeats``; the others are known to be repeats
-    and leave as runs of that many windows."""
+    and leave as runs of that many windows. ``place`` holds the start above the
+    last 32 bits of the hash, which lets shuffled rows compress better."""
 
     def first_of_each(parts: list[tuple]) -> pa.RecordBatch:
         hashes, docs, starts = (np.concatenate(x) for x in zip(*parts))
@@ -74,11 +75,10 @@ def _candidates(seen):
         size = np.diff(np.r_[begin, len(late)])
         begin = late[begin]
         columns = [np.r_[hashes[first, 0], docs[begin].view("u8") * np.uint64(LANES[0])].view("i8"),
-                   np.r_[hashes[first, 1] >> np.uint64(32), np.zeros(len(begin), "u8")].astype("u4").view("i4"),
+                   np.r_[starts[first] << 32 | (hashes[first, 1] >> np.uint64(32)).view("i8"), starts[begin] << 32],
                    np.r_[docs[first], docs[begin]],
-                   np.r_[starts[first], starts[begin]].astype("i4"),
                    np.r_[np.zeros(len(first), "i4"), size].astype("i4")]
-        return pa.record_batch([pa.array(c) for c in columns], ["h1", "h2", "doc_id", "start", "repeats"])
+        return pa.record_batch([pa.array(c) for c in columns], ["hash", "place", "doc_id", "repeats"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, parts, size = seen(), [], 0
@@ -104,13 +104,14 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All but the first of equal windows, from rows in order of their hash."""
     last = None
     for batch in batches:
-        h1, h2, doc, start, size = (column.to_numpy() for column in batch.columns)
+        h1, place, doc, size = (column.to_numpy() for column in batch.columns)
+        h2, start = place & 0xFFFFFFFF, (place >> 32).astype("i4")
         if len(h1):
             same = np.r_[last == (h1[0], h2[0]), (h1[1:] == h1[:-1]) & (h2[1:] == h2[:-1])] & (size == 0)
             last = (h1[-1], h2[-1])
             gone = same | (size > 0)
             yield pa.record_batch([pa.array(doc[gone]), pa.array(start[gone]),
-                                   pa.array(start[gone] + np.maximum(size[gone], 1))], ["doc_id", "start", "stop"])
+                                   pa.array(start[gone] + np.maximum(size[gone], 1).astype("i4"))], ["doc_id", "start", "stop"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -119,8 +120,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     seen = seen_twice(docs.select("text"), anchor_keys, chars * 3 // PERIOD // 6)
-    found = docs.mapInArrow(_candidates(seen), "h1 bigint, h2 int, doc_id bigint, start int, repeats int")
-    return (found.repartition("h1").sortWithinPartitions(F.col("repeats") > 0, "h1", "h2", "doc_id", "start")
+    found = docs.mapInArrow(_candidates(seen), "hash bigint, place bigint, doc_id bigint, repeats int")
+    return (found.repartition("hash")
+            .sortWithinPartitions(F.col("repeats") > 0, "hash", F.col("place").bitwiseAND(0xFFFFFFFF), "doc_id", "place")
             .mapInArrow(_repeats, "doc_id bigint, start int, stop int"))
 
 
