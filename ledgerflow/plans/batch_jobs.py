@@ -22,6 +22,7 @@ from ledgerflow.plans.context import (
     DEFAULT_AS_OF,
     DEFAULT_RUN_TS,
     TRANSACTIONS,
+    Extracts,
     date_literal,
     load_batch,
     read_extracts,
@@ -356,10 +357,19 @@ def daily_batch_run(spark: SparkSession, input_dir: str, output_dir: str | None
     Gold flag summary. Each table is replaced whole, so a rerun appends nothing.
     Each layer is built from the layer below as stored, so no plan is recomputed
     from the raw files."""
-    ex = read_extracts(spark, input_dir)
+    tables = run_batch(read_extracts(spark, input_dir), output_root(spark, output_dir, "daily"), run_ts, as_of)
+    counts = _union([_rows(df, layer=layer, table_name=name) for (layer, name), df in tables.items()])
+    for row in counts.collect():
+        log.info("%s %s: %d rows", row["layer"], row["table_name"], row["rows"])
+    return L.flag_summary(tables["gold", "fact_transactions"])
+
+
+def run_batch(ex: Extracts, root: str, run_ts: dt.datetime | str = DEFAULT_RUN_TS,
+              as_of: dt.date | str = DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
+    """Validate the rules and write every layer and the quality report below
+    ``root``; return the stored tables by layer and name."""
     q.require_valid_rules(q.check_rule_config(ex.rules_table, _target_columns(ex)))
     rules = ex.rules()
-    root = output_root(spark, output_dir, "daily")
     ts, day = ts_literal(run_ts), date_literal(as_of)
 
     b_cust = store(L.bronze_table(ex.customers, ts), f"{root}/bronze/customers")
@@ -390,12 +400,9 @@ def daily_batch_run(spark: SparkSession, input_dir: str, output_dir: str | None
     })
     report.coalesce(1).write.mode("overwrite").json(f"{root}/dq_report")
 
-    tables = [("bronze", "customers", b_cust), ("bronze", "accounts", b_acc),
-              ("bronze", "transactions", b_tx), ("silver", "accounts", s_acc),
-              ("silver", "customers", s_cust), ("silver", "transactions", s_tx),
-              ("gold", "dim_accounts", d_acc), ("gold", "dim_customers", d_cust),
-              ("gold", "fact_transactions", fact), ("gold", "orphan_transactions", orphans)]
-    counts = _union([_rows(df, layer=layer, table_name=name) for layer, name, df in tables])
-    for row in counts.collect():
-        log.info("%s %s: %d rows", row["layer"], row["table_name"], row["rows"])
-    return L.flag_summary(fact)
+    return {
+        ("bronze", "customers"): b_cust, ("bronze", "accounts"): b_acc, ("bronze", "transactions"): b_tx,
+        ("silver", "accounts"): s_acc, ("silver", "customers"): s_cust, ("silver", "transactions"): s_tx,
+        ("gold", "dim_accounts"): d_acc, ("gold", "dim_customers"): d_cust,
+        ("gold", "fact_transactions"): fact, ("gold", "orphan_transactions"): orphans,
+    }

@@ -5,7 +5,7 @@ from ledgerflow.sources.files import (
     read_extract,
     read_table_or_empty,
     scan_csv,
-    scan_jsonl,
+    scan_transactions,
 )
 
-__all__ = ["overwrite_table", "read_extract", "read_table_or_empty", "scan_csv", "scan_jsonl"]
+__all__ = ["overwrite_table", "read_extract", "read_table_or_empty", "scan_csv", "scan_transactions"]

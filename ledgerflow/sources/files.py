@@ -8,9 +8,12 @@ stored as Parquet and replaced whole on every run, so a rerun never appends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ledgerflow.functions.json_text import json_object, transaction_fields
+
 CORRUPT_RECORD = "_corrupt_record"
 
 
@@ -20,22 +23,24 @@ def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parque
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV with every column read as text; nothing inferred."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
-
-
-def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON Lines with a declared schema. Undeclared fields are ignored, a bad
-    field is NULL, and a broken line keeps its text in ``_corrupt_record``."""
-    with_corrupt = T.StructType(
-        list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())]
-    )
-    return (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-        .json(path)
-    )
+    """Headered CSV with every column read as text; nothing inferred. Quotes
+    inside a quoted value are doubled, values may span lines, an unquoted empty
+    value is NULL and a quoted one is empty text. A file is read by one task, so
+    large extracts should come in several."""
+    # The reader puts its null value in place of an unquoted empty one; left at
+    # the default, quoted empty text would equal it and become NULL too.
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"', nullValue="\0")
+
+
+def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Transactions from JSON Lines, with the declared fields and amounts kept
+    exactly. Undeclared fields are ignored. A line that is not one JSON object
+    gives a row of NULLs that keeps its text in ``_corrupt_record``; blank lines
+    are skipped."""
+    lines = spark.read.text(path, lineSep="\n").where(F.trim("value") != "")
+    parsed = lines.withColumn("__object", json_object(F.col("value")))
+    return parsed.select(*transaction_fields(F.col("__object")),
+                         F.when(F.col("__object").isNull(), F.col("value")).alias(CORRUPT_RECORD))
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
