@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import surrogate_key
 from ledgerflow.functions.parsing import text_sort_key
 from ledgerflow.operators.dedup import first_per_key
-from ledgerflow.operators.quality import first_failure, rules_for
+from ledgerflow.operators.quality import Rule, first_failure, rules_for
 from ledgerflow.plans import layers as L
 from ledgerflow.plans.context import (
     ACCOUNT_UPDATES,
@@ -57,7 +57,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return first_per_key(updates, "account_id", _newest_first(updates), keep_null_keys=False)
 
 
-def _typed_dim(rows: DataFrame) -> DataFrame:
+def typed_dim(rows: DataFrame) -> DataFrame:
     """Extract rows typed like the account dimension."""
     typed = L.silver_accounts(rows.select(*ACCOUNT_COLUMNS))
     return typed.select(surrogate_key("account_id").alias("account_sk"), "account_id",
@@ -78,7 +78,7 @@ def upsert_dim_accounts(spark: SparkSession, input_dir: str,
     """Merge the latest extract per account into the account dimension and
     store the merged dimension at a new location."""
     target = load_batch(spark, input_dir).dim_accounts
-    updates = _typed_dim(latest_updates(read_extract(spark, input_dir, ACCOUNT_UPDATES)))
+    updates = typed_dim(latest_updates(read_extract(spark, input_dir, ACCOUNT_UPDATES)))
     merged = upsert(target, updates, "account_id")
     return store(merged, f"{output_root(spark, output_dir, 'merge')}/dim_accounts")
 
@@ -142,20 +142,24 @@ def account_versions(accounts: DataFrame, updates: DataFrame) -> DataFrame:
 def upsert_fact_transactions(spark: SparkSession, input_dir: str,
                              output_dir: str | None = None,
                              run_ts: dt.datetime | str = DEFAULT_RUN_TS) -> DataFrame:
-    """Merge streamed transactions into the batch fact.
+    """Merge streamed transactions into the batch fact, stored at a new location."""
+    b = load_batch(spark, input_dir, run_ts=run_ts)
+    merged = merged_fact(b, read_extract(spark, input_dir, STREAM_LINES), b.dim_accounts,
+                         read_extracts(spark, input_dir).rules(), run_ts)
+    return store(merged, f"{output_root(spark, output_dir, 'merge')}/fact_transactions")
+
+
+def merged_fact(b: L.Batch, lines: DataFrame, accounts: DataFrame, rules: list[Rule],
+                run_ts: dt.datetime | str) -> DataFrame:
+    """The batch fact with the transactions of the stream lines merged in.
 
     Updates are the first delivery of each streamed id (NULL ids all kept), put
     through the same rules and account/customer lookup as the batch; target
-    rows with an updated id are replaced. Stored at a new location."""
-    ex = read_extracts(spark, input_dir)
-    rules = ex.rules()
-    b = load_batch(spark, input_dir, run_ts=run_ts)
-    lines = decode_lines(read_extract(spark, input_dir, STREAM_LINES)).where(~F.col("corrupt"))
-    firsts = first_deliveries(lines).withColumn("ingestion_timestamp", ts_literal(run_ts))
-    lookup = L.account_lookup(b.dim_accounts, b.dim_customers)
-    checked = L.checked_transactions(firsts, rules, lookup, {L.ACCOUNT_REFERENCE: b.dim_accounts})
+    rows with an updated id are replaced."""
+    events = decode_lines(lines).where(~F.col("corrupt"))
+    firsts = first_deliveries(events).withColumn("ingestion_timestamp", ts_literal(run_ts))
+    lookup = L.account_lookup(accounts, b.dim_customers)
+    checked = L.checked_transactions(firsts, rules, lookup, {L.ACCOUNT_REFERENCE: accounts})
     flagged = checked.withColumn(
         "dq_flag", first_failure(rules_for(rules, "fact_transactions"), checked.columns))
-    updates = L.fact_transactions(L.typed_transactions(flagged))
-    merged = upsert(b.fact_transactions, updates, "transaction_id")
-    return store(merged, f"{output_root(spark, output_dir, 'merge')}/fact_transactions")
+    return upsert(b.fact_transactions, L.fact_transactions(L.typed_transactions(flagged)), "transaction_id")
