@@ -10,6 +10,7 @@ text, the edges of a page as furniture.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,18 @@ TEXT_TAGS = frozenset("article main".split())
 VOID_TAGS = frozenset("area br col embed hr img input link meta source wbr".split())
 SELF_CLOSING_BLOCKS = frozenset("p li dd dt td th tr option".split())
 
-# Words in class, id and role that name a part of the page beside its text.
-FURNITURE_NAMES = re.compile(
-    r"""(?i)\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:nav|navbar|navigation|menu|sidebar|footer|"""
-    r"""masthead|banner|ads?|advert|adverts|advertisement|sponsor|sponsored|promo|cookies?|consent|notice|notices|"""
-    r"""alert|popup|modal|comments?|replies|disqus|share|sharing|social|related|recommended|breadcrumbs?|"""
-    r"""subscribe|newsletter|login|signup|widget|pagination|search)(?![a-z])""")
+# Names in class, id and role that mark a part of the page beside its text. A
+# name counts as a whole: its other words may only say what kind of box it is.
+NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|aria-label)\s*=\s*("[^"]*+"|'[^']*+'|[^\s"'>]++)""")
+# These may hold articles of their own, such as single comments.
+LIST_NAMES = frozenset("comment comments replies disqus related recommended".split())
+FURNITURE_NAMES = LIST_NAMES | frozenset((
+    "nav navbar navigation menu sidebar footer masthead banner ad ads advert adverts advertisement sponsor sponsored "
+    "promo cookie cookies consent notice notices alert popup modal share sharing social breadcrumb breadcrumbs "
+    "subscribe newsletter login signup widget pagination search").split())
+BOX_NAMES = frozenset((
+    "area bar block body bottom box button buttons div form item items link links list main message panel post posts "
+    "primary secondary section site slot text top unit").split())
 
 STOP_WORDS = frozenset((
     "the of and to in a is that for it was on with as be by at this from are or an not have he his they but "
@@ -49,19 +56,34 @@ LONG, VERY_SHORT = 200, 40
 TEXT, UNSURE, FURNITURE = 1, 0, -1
 
 
+@lru_cache(maxsize=4096)
+def furniture_name(attributes: str) -> str:
+    """The first word in a tag's names that marks it as furniture, or nothing."""
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = [word for word in re.split(r"[-_\d]+", name) if word]
+            marks = [word for word in words if word in FURNITURE_NAMES]
+            if marks and all(word in FURNITURE_NAMES or word in BOX_NAMES for word in words):
+                return min(marks, key=lambda word: word not in LIST_NAMES)
+    return ""
+
+
 def blocks_of(html: str) -> list[tuple[str, int, str]]:
     """Blocks in page order: text, characters inside links, and where it stands:
     ``article``, ``page``, or ``furniture``."""
     blocks, parts = [], []
-    linked = in_link = article = 0
-    skipped, depth = "", 0
+    linked = in_link = 0
+    texts: list[str] = []
+    # The tag whose content is furniture, how deep it and text tags are nested
+    # there, and whether an article may still begin inside.
+    skipped, depth, nested, wraps = "", 0, 0, False
     last = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((text, linked, "furniture" if skipped else "article" if article else "page"))
+            blocks.append((text, linked, "furniture" if skipped else "article" if texts else "page"))
         parts.clear()
         linked = 0
 
@@ -86,24 +108,33 @@ def blocks_of(html: str) -> list[tuple[str, int, str]]:
         if tag in BLOCK_TAGS:
             close()
             in_link = 0 if ends else in_link
+        if skipped and not ends and (tag == "main" or tag == "article" and wraps):
+            skipped = ""
         if skipped:
             if tag == skipped and tag not in VOID_TAGS:
                 depth += -1 if ends else int(tag not in SELF_CLOSING_BLOCKS)
-            if depth <= 0 or ends and tag in TEXT_TAGS | {"body"} or tag == "body":
+            if tag in TEXT_TAGS:
+                nested += -1 if ends else 1
+            if depth <= 0 or nested < 0 or tag == "body":
                 close()
                 skipped = ""
             if skipped or ends:
-                if ends and tag in TEXT_TAGS:
-                    article = max(0, article - 1)
+                if nested < 0 and texts:
+                    texts.pop()
                 continue
         if tag in TEXT_TAGS:
-            article = max(0, article + (-1 if ends else 1))
-        if not ends and tag not in VOID_TAGS and tag not in ("html", "body") and (
-                tag in FURNITURE_TAGS or tag == "header" and not article
-                or attributes and tag not in TEXT_TAGS and FURNITURE_NAMES.search(attributes)):
+            if not ends:
+                texts.append(tag)
+            elif texts:
+                texts.pop()
+        if ends or tag in VOID_TAGS or tag in TEXT_TAGS or tag in ("html", "body"):
+            continue
+        name = furniture_name(attributes) if attributes else ""
+        if name or tag in FURNITURE_TAGS or tag == "header" and not texts:
             if tag not in BLOCK_TAGS:
                 close()
-            skipped, depth = tag, 1
+            skipped, depth, nested = tag, 1, 0
+            wraps = "article" not in texts and name not in LIST_NAMES and (tag == "form" or tag not in FURNITURE_TAGS)
     add(html[last:])
     close()
     return blocks
