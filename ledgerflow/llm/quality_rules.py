@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-# A line fails with one word four times in a row, with three separators of a
-# menu, or with four words in a row that end in several marks.
-FAILING = (r" (\S++) \1 \1 \1 "
-           r"|[|>»›](?:[^|>»›]*+[|>»›]){2}"
-           r"|(?:[!-/:-@\[-`{-~]{2,}+[^!-/:-@\[-`{-~]{1,30}+){3}[!-/:-@\[-`{-~]{2}")
+ONE_WORD = r" (\S++) \1 \1 \1 "
+# Separators of a menu, and the marks that pair with them in quotations and tags.
+SEPARATORS, PAIRED = "|>»›", "<«‹"
+# Words that are only symbols, percent and the like after a number aside, and
+# words that end or begin with a doubled mark. The last two pair in **emphasis**.
+MARKS = "!#$%&*+/;<=>?@\\^_`|~"
+MARK = r"[!#$%&*+/;<=>?@\\^_`|~]"
+LONE = r"(?<!\S)(?<!\d\s)[#$%&*@\\^|~]++(?!\S)"
+ENDING = rf"(?<=[^\s!-/:-@\[-`{{-~])[.,]?+({MARK})\1++(?!\S)"
+BEGINNING = rf"(?<!\S)({MARK})\1++(?=[^\s!-/:-@\[-`{{-~])"
 
 # Phrases of page furniture: a short line with one of them is no prose.
 BOILERPLATE = ("cookie", "javascript", "lorem ipsum", "all rights reserved", "terms of use", "terms of service",
@@ -71,11 +76,25 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, let(words, count)).otherwise(0)
 
 
+def count_of(chars: str, text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, chars, ""))
+
+
+def crowded(marks: Column, line: Column, words_per_mark: int) -> Column:
+    """Whether a line has three marks or more, and one in so many words."""
+    return let(marks, lambda n: (n >= 3) & (n * words_per_mark >= F.size(words_of(line))))
+
+
 def good_line(line: Column) -> Column:
-    """Whether a line reads as prose; blank lines do."""
+    """Whether a line reads as prose; blank lines do. Separators and punctuation
+    are judged by their share among the words, so a long line may hold many."""
+    separators = count_of(SEPARATORS, line) - count_of(PAIRED, line)
+    pattern = lambda regex: F.regexp_count(line, F.lit(regex))
+    noise = pattern(LONE) + pattern(ENDING) - pattern(BEGINNING)
     short = F.length(line) < 200
     furniture = let(F.lower(line), lambda low: reduce(or_, (low.contains(phrase) for phrase in BOILERPLATE)))
-    return ~(line.rlike(FAILING) | (short & furniture))
+    return ~(line.rlike(ONE_WORD) | crowded(separators, line, 8)
+             | (count_of(MARKS, line) >= 3) & crowded(noise, line, 3) | (short & furniture))
 
 
 def quality_verdicts(docs: DataFrame, *, text_col: str = "text", min_words: int = 20,
