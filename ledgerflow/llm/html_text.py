@@ -2,9 +2,10 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides what
 it can from each block alone: many stop words in a long block mean text, mostly
-links mean navigation. Blocks that are too short to tell take the label of the
-nearest decided neighbour in the second pass; the edges of an article count as
-text, the edges of a page as furniture.
+links mean navigation. In languages without known stop words, length and few
+links mean text. Blocks that are too short to tell take the label of the nearest
+decided neighbour in the second pass. Tags for articles are a hint there: the
+edges of an article count as text, the edges of the rest as furniture.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from html import unescape
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,7 @@ STOP_WORDS = frozenset((
     "el los y las del se por con una su para al lo como más pero sus le ha o este sí").split())
 
 LONG, VERY_SHORT = 200, 40
+SENTENCE_ENDS = tuple(".!?…。！？।؟۔")
 TEXT, UNSURE, FURNITURE = 1, 0, -1
 
 
@@ -140,43 +143,57 @@ def blocks_of(html: str) -> list[tuple[str, int, str]]:
     return blocks
 
 
-def first_label(text: str, linked: int) -> int:
-    """What a block's own text tells."""
+def stop_density(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+
+
+def first_label(text: str, linked: int, density: float, known: bool) -> int:
+    """What a block's own text tells; ``known`` if the page's language has stop
+    words here. Otherwise size counts in bytes, as scripts that say more in a
+    character take more of them."""
     if linked > 0.5 * len(text):
         return FURNITURE
-    words = text.lower().split()
-    density = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
     if len(text) >= VERY_SHORT and density >= 0.25 or len(text) >= LONG and density >= 0.1:
         return TEXT
+    size = len(text.encode("utf-8", "replace"))
+    if (not known or not density) and linked <= 0.2 * len(text) and (
+            size >= LONG or not known and size >= 2 * VERY_SHORT and text.endswith(SENTENCE_ENDS)):
+        return TEXT
     return UNSURE
 
 
-def main_text(html: str | None) -> str:
-    """Text of the page's main part, its blocks joined by one space."""
-    blocks = blocks_of(html or "")
-    if any(place == "article" for _, _, place in blocks):
-        blocks = [b if b[2] == "article" else (*b[:2], "furniture") for b in blocks]
-        edge = TEXT
-    else:
-        edge = FURNITURE
-    blocks = [b for b in blocks if b[2] != "furniture"]
-    labels = [first_label(text, linked) for text, linked, _ in blocks]
+def second_labels(labels: list[int], edge: int) -> list[int]:
+    """Labels with that of the nearest decided neighbour where unsure."""
     before, distance = [], (edge, 0)
     for label in labels:
         distance = (label, 0) if label else (distance[0], distance[1] + 1)
         before.append(distance)
-    kept, distance = [], (edge, 0)
-    for (text, _, _), label, left in zip(reversed(blocks), reversed(labels), reversed(before)):
+    final, distance = [], (edge, 0)
+    for label, left in zip(reversed(labels), reversed(before)):
         distance = (label, 0) if label else (distance[0], distance[1] + 1)
-        nearest = min(left, distance, key=lambda d: (d[1], -d[0]))
-        if nearest[0] == TEXT:
-            kept.append(text)
-    return " ".join(reversed(kept))
+        final.append(min(left, distance, key=lambda d: (d[1], -d[0]))[0])
+    return final[::-1]
+
+
+def main_text(html: str | None) -> str:
+    """Text of the page's main part, its blocks joined by one space."""
+    blocks = [b for b in blocks_of(html or "") if b[2] != "furniture"]
+    densities = [stop_density(text) for text, _, _ in blocks]
+    size = sum(len(text) for text, _, _ in blocks)
+    known = sum(d * len(text) for d, (text, _, _) in zip(densities, blocks)) >= 0.1 * size
+    kept = []
+    for place, part in groupby(zip(blocks, densities), key=lambda b: b[0][2]):
+        part = list(part)
+        labels = [first_label(text, linked, density, known) for (text, linked, _), density in part]
+        final = second_labels(labels, TEXT if place == "article" else FURNITURE)
+        kept += [text for ((text, _, _), _), label in zip(part, final) if label == TEXT]
+    return " ".join(kept)
 
 
 def extract_text(pages: DataFrame, *, html_col: str = "html", into: str = "text") -> DataFrame:
-    """``pages`` with their main text in a new column: the article without
-    menus, headers, footers, sidebars, notices, adverts, forms, scripts and
+    """``pages`` with their main text in a new column: articles and other
+    running text, in any language, without menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments. Character references are decoded. Pages without a main text, NULL
     and empty ones included, get an empty string."""
     return pages.withColumn(into, per_value(lambda: main_text, "string")(html_col))
