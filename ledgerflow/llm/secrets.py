@@ -3,25 +3,27 @@
 Values that stand where a credential is expected are scored by how many guesses
 they would take. Dynamic programming finds the cheapest way to spell a value
 from common words, dates, repeats, keyboard walks and single characters; only
-values that stay expensive that way are reported.
+values that stay expensive that way are reported, whatever characters they have.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log10
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import per_value
+from ledgerflow.llm.plain_words import PLAIN_WORDS
 
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Names that announce a credential, and how its value may follow.
-CONTEXT = re.compile(r"""(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|bearer)s?"""
+CONTEXT = re.compile(r"""((?i:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|bearer)s?)"""
                      r"""["']?\s{0,3}(?:[:=]{1,2}>?|\bis\b)?\s{0,3}["']?([^\s"'<>,;]{8,})""", re.A)
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
 
@@ -32,8 +34,15 @@ COMMON_WORDS = (
     "baseball", "princess", "sunshine", "shadow", "root", "guest", "default", "server", "database", "key", "api",
     "your", "my", "the", "here", "none", "null", "true", "false", "placeholder", "sample", "dummy", "demo", "prod",
     "dev", "local", "host", "name", "value", "string", "required", "insert", "replace", "super", "qwerty", "abc")
-RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST = max(map(len, COMMON_WORDS))
+# Beginnings and endings that make long plain words from listed ones.
+AFFIXES = (
+    "ization isation ation tion sion ment ness able ible ability ing ings ers est ous ive ity ful less ship ism ist ally "
+    "ated ating mis dis non pre pro con com sub inter trans over under micro multi semi anti auto syn chron hyper").split()
+RANKS = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *AFFIXES, *PLAIN_WORDS]), 1)}
+LONGEST = max(map(len, RANKS))
+# Words in other scripts are not listed; a run of their letters counts as one.
+FOREIGN_WORD = re.compile(r"(?:(?![\x00-\u024f])[^\W\d_]){3,}")
+FOREIGN_GUESSES = log10(4 * len(RANKS))
 
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEYS = {a + b for row in KEYBOARD_ROWS for a, b in zip(row, row[1:])}
@@ -64,6 +73,8 @@ def guess_cost(value: str) -> float:
                 offer(end, here + log10(4 * rank))
         if value[i].isdigit() and (date := DATE.match(value, i)):
             offer(date.end(), here + DATE_GUESSES)
+        if value[i] > "\u024f" and (word := FOREIGN_WORD.match(value, i)):
+            offer(word.end(), here + FOREIGN_GUESSES)
         if repeat <= i:
             repeat = i + 1
             while repeat < n and value[repeat] == value[i]:
@@ -79,6 +90,21 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
+def guarded_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value after a credential name that is hard to guess.
+    A rejected value may hold the next name, so the search goes on right after
+    the name before it. Without a digit, what adjoins the name is the rest of a
+    longer name and no value."""
+    at = 0
+    while match := CONTEXT.search(text, at):
+        apart = match.end(1) < match.start(2) or re.search(r"\d", match[2])
+        if apart and guess_cost(match[2]) >= HARD_TO_GUESS:
+            yield match.span(2)
+            at = match.end()
+        else:
+            at = match.end(1)
+
+
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     """``(start, order of the kind, end)`` of every secret, sorted."""
     text = text or ""
@@ -87,8 +113,7 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if any(word in low for word in CONTEXT_WORDS):
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        spans += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text)
-                  if re.search(r"\d", m[1]) and guess_cost(m[1]) >= HARD_TO_GUESS]
+        spans += [(start, 3, end) for start, end in guarded_values(text)]
     return sorted(spans)
 
 
