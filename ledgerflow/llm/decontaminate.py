@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import per_value
 
+# Scripts written without spaces: Thai to Burmese, Khmer, kana and Chinese
+# characters. Each letter counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 WORDS = re.compile(r"[^\W_]+")
+SPLIT_WORDS = re.compile(rf"(?:(?![{UNSPACED}])[^\W_])+|(?![_\W])[{UNSPACED}]")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
 ITEM_BLOCK_CHARS = 4_000_000
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters and digits."""
-    return WORDS.findall((text or "").lower())
+    """Lower-cased runs of letters and digits, or single characters in scripts
+    without spaces."""
+    low = (text or "").lower()
+    return (SPLIT_WORDS if not low.isascii() and HAS_UNSPACED.search(low) else WORDS).findall(low)
 
 
 def best_passage(item: list[str], text: list[str]) -> tuple[int, int]:
@@ -90,12 +97,12 @@ def _matcher(items: list[tuple], words_per_edit: int):
     return make
 
 
-def item_blocks(items: DataFrame, min_words: int) -> Iterator[list[tuple]]:
+def item_blocks(items: DataFrame) -> Iterator[list[tuple]]:
     """The query items in blocks of bounded size, read one block at a time."""
     block, size = [], 0
     for row in items.toLocalIterator():
         words = words_of(row.text)
-        if len(words) >= min_words:
+        if words:
             block.append((row.item_id, words))
             size += len(row.text)
         if size >= ITEM_BLOCK_CHARS:
@@ -106,19 +113,19 @@ def item_blocks(items: DataFrame, min_words: int) -> Iterator[list[tuple]]:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
-                      text_col: str = "text", words_per_edit: int = 8, min_words: int = 5) -> DataFrame:
+                      text_col: str = "text", words_per_edit: int = 8) -> DataFrame:
     """``doc_id, item_id, distance, end_word`` for every document and item of
     ``benchmark`` (``item_id, text``) that it contains with at most one changed,
     missing or added word in ``words_per_edit``; the closest passage counts.
 
     Case, punctuation and white space do not matter. Items of fewer than
-    ``min_words`` words are too common to tell a leak and are left out, NULL
-    texts included. The documents are read once per block of items; an empty
+    ``words_per_edit`` words must occur unchanged. In scripts without spaces each
+    letter is a word. Items without any word, NULL texts included, match nothing. The documents are read once per block of items; an empty
     benchmark gives no rows. Other columns are ignored."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     fields = f"item_id:{benchmark.schema['item_id'].dataType.simpleString()},distance:bigint,end_word:bigint"
     found = [docs.select("doc_id", F.inline(per_value(_matcher(block, words_per_edit), f"array<struct<{fields}>>")("text")))
-             for block in item_blocks(benchmark.select("item_id", "text"), min_words)]
+             for block in item_blocks(benchmark.select("item_id", "text"))]
     if not found:
         return docs.sparkSession.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
                                                  + fields.replace(":", " "))
