@@ -6,14 +6,16 @@ equal windows meet whatever surrounds them. Neighbouring windows with the same
 smallest hash travel as one piece of text, and only if that hash occurs twice.
 Equal pieces are repeats as a whole. Where different pieces meet, their suffixes
 are sorted by the linear grouping construction, which puts equal windows next to
-each other.
+each other. Groups beyond a set size are cut into windows instead, and those are
+counted by hash across all tasks.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from hashlib import blake2b
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from ledgerflow.llm.suffix_array import suffix_array
 WINDOW = 200
 ANCHOR = 96
 FLUSH_BYTES = 32 << 20
+GROUP_BYTES = 1 << 20
+ROWS_PER_BATCH = 1 << 16
 
 
 def pieces_of(data: bytes) -> list[tuple[int, int, int, bool]]:
@@ -122,6 +126,8 @@ def repeats_itself(piece: bytes) -> bool:
 
 def repeats_among(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
     """Repeated windows of the pieces that share a hash: ``doc_id, start, stop``."""
+    if not rows:
+        return
     places: dict[bytes, list[tuple]] = {}
     for row in rows:
         places.setdefault(row[1], []).append(row)
@@ -137,28 +143,40 @@ def repeats_among(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
             yield from ((own[0][2], own[0][3] + a, own[0][3] + b) for a, b in zip(begin.tolist(), end.tolist()))
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows, from pieces in order of their hash."""
+def windows_of(row: tuple) -> Iterator[tuple[int, int, int, bytes, int]]:
+    """Every window of a piece with its hash, and how often it occurs at least."""
+    _, piece, doc, start, _, again = row
+    for at in range(len(piece) - WINDOW + 1):
+        yield doc, start + at, start + at + 1, blake2b(piece[at:at + WINDOW], digest_size=16).digest(), 1 + again
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Repeated windows, from pieces in order of their hash. Of a group that
+    outgrows ``GROUP_BYTES`` all windows, still to be counted."""
     group: list[tuple] = []
+    key, size = None, 0
     for batch in batches:
-        out = []
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             if row[1] is None:
-                out.append(row[2:5])
+                yield *row[2:5], None, None
                 continue
-            if group and group[0][0] != row[0]:
-                out.extend(repeats_among(group))
-                group = []
+            if key != row[0]:
+                yield from ((*span, None, None) for span in repeats_among(group))
+                group, key, size = [], row[0], 0
+            size += len(row[1])
             group.append(row)
-        yield spans_batch(out)
-    if group:
-        yield spans_batch(list(repeats_among(group)))
+            if size > GROUP_BYTES:
+                for large in group:
+                    yield from windows_of(large)
+                group = []
+    yield from ((*span, None, None) for span in repeats_among(group))
 
 
-def spans_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([], [], [])
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
-                           ["doc_id", "start", "stop"])
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32())
+    for rows in batched(_spans(batches), ROWS_PER_BATCH):
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                              ["doc_id", "start", "stop", "hash", "times"])
 
 
 def keep_unique_bytes(text: str, starts: np.ndarray, stops: np.ndarray) -> dict:
@@ -181,7 +199,11 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     seen = seen_twice(texts.select("text"), piece_keys, 2 * size // (WINDOW - ANCHOR))
     found = (texts.mapInArrow(_pieces(seen), "key bigint, piece binary, doc_id bigint, start int, stop int, again boolean")
              .repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_repeats, "doc_id bigint, start int, stop int"))
+             .mapInArrow(_repeats, "doc_id bigint, start int, stop int, hash binary, times int").checkpoint())
+    windows = found.where("hash is not null")
+    often = windows.groupBy("hash").agg(F.sum("times").alias("n")).where("n > 1").select("hash")
+    found = (found.where("hash is null").select("doc_id", "start", "stop")
+             .unionByName(windows.join(often, "hash", "left_semi").select("doc_id", "start", "stop")))
     return with_spans(docs, found, text_col, id_col, "deduped", keep_unique_bytes,
                       "data binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
