@@ -35,9 +35,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    others = near_duplicate_groups(docs).where("doc_id <> component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, and of
+    equal or missing ids the first in the table. ``docs`` must be stored, so that
+    its rows have the same order each time."""
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("__row").alias("row"))
+    others = near_duplicate_groups(rows.withColumn("__order", order), id_col="__order").where("doc_id <> component_id")
+    return rows.join(others.select(F.col("doc_id.row").alias("__row")), "__row", "left_anti").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
