@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from ledgerflow.llm.batches import per_value
 
 GROUP_PIECES = 16384
+BYTES_PER_TOKEN = 4
 
 # Any character whose lower case or composed form may depend on its neighbours,
 # or that counts as white space in one library only. Such texts take the
@@ -138,7 +139,9 @@ def pack_documents(docs: DataFrame, tokenizer_spec: str, *, id_col: str = "doc_i
         encode = word_tokenizer(tokenizer_spec)
         return lambda text: cut_document(encode(text or "") + end, length, with_ids)
 
-    groups = max(1, docs.count() // (GROUP_PIECES // 2))
+    # About one piece for each document's rest, and one for each full sequence.
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(text_col))).first()
+    groups = max(1, (rows + (size or 0) // (BYTES_PER_TOKEN * length)) // (GROUP_PIECES // 2))
     pieces = (docs.select(F.col(id_col).alias("doc_id"), per_value(make, f"array<struct<{shape}>>")(text_col).alias("cut"))
               .select("doc_id", F.inline("cut"))
               .withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))))
