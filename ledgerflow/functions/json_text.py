@@ -4,39 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.schemas import TRANSACTION
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def json_object(line: Column) -> Column:
-    """The line as a variant, or NULL unless it is exactly one JSON object.
+
+def is_one_object(line: Column) -> Column:
+    """Whether the line is exactly one JSON object; never NULL.
 
     The parser stops behind the first value, so the line is parsed as the first
-    of two array elements. The second is a digest of the line, which no line can
-    contain; anything behind the object would push it from its place."""
-    end = F.sha2(line, 256)
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), end, F.lit('"]')))
-    whole = (F.schema_of_variant(F.try_variant_get(pair, "$[0]", "variant")).startswith("OBJECT")
-             & (F.try_variant_get(pair, "$[1]", "string") == end)
-             & F.try_variant_get(pair, "$[2]", "variant").isNull())
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
-
-
-def _field(source: Column, path: str, kind: T.DataType) -> Column:
-    """One declared field; a struct is NULL unless its value is an object."""
-    if isinstance(kind, T.StructType):
-        inner = F.struct(*[_field(source, f"{path}.{f.name}", f.dataType).alias(f.name) for f in kind.fields])
-        is_object = F.schema_of_variant(F.try_variant_get(source, path, "variant")).startswith("OBJECT")
-        return F.when(is_object, inner)
-    return F.try_variant_get(source, path, kind.simpleString())
-
-
-def transaction_fields(source: Column) -> list[Column]:
-    """The declared transaction fields of a parsed object. Amount keeps the exact
-    value of a number or the text of a string; a number with an exponent gives
-    NULL."""
-    fields = {f.name: _field(source, f"$.{f.name}", f.dataType) for f in TRANSACTION.fields}
-    floating = F.schema_of_variant(F.try_variant_get(source, "$.amount", "variant")) == "DOUBLE"
-    fields["amount"] = F.when(~floating, fields["amount"])
-    return [value.alias(name) for name, value in fields.items()]
+    of two array elements. The second holds a digest of the line, which no line
+    can contain; anything behind the object would push it from its place."""
+    end = F.xxhash64(line).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), line, F.lit(',{"end":"'), end, F.lit('"}]')), "array<struct<end:string>>", STRICT)
+    return F.coalesce(F.exists(F.array(pair), lambda p: (F.size(p) == 2) & F.get(p, F.lit(0)).isNotNull()
+                                                        & (F.get(p, F.lit(1))["end"] == end)), F.lit(False))
+
+
+def _exact_amount(line: Column, amount: Column) -> Column:
+    """The amount as written. The parser turns numbers with a fraction into
+    floating point, which shows an exponent for large and small ones; those few are
+    read again as exact values. A number written with an exponent gives NULL."""
+    again = F.try_variant_get(F.try_parse_json(line), "$.amount", "variant")
+    exact = F.when(F.schema_of_variant(again) != "DOUBLE", F.try_variant_get(again, "$", "string"))
+    return F.when(amount.contains("E") | line.rlike(r'"amount"\s*:\s*-?[\d.]+[eE]'), exact).otherwise(amount)
+
+
+def transaction_of(line: Column) -> Column:
+    """The declared transaction fields of the line as a struct, or NULL unless it
+    is exactly one JSON object. Amounts are exact. A value of another kind gives
+    NULL; of a repeated name the last value counts."""
+    parsed = F.transform(F.array(F.from_json(line, TRANSACTION, STRICT)),
+                         lambda event: event.withField("amount", _exact_amount(line, event["amount"])))
+    return F.when(is_one_object(line), F.get(parsed, F.lit(0)))
+
+
+def parse_lines(line: Column) -> Column:
+    """``transaction_of`` as a generator of one row, ``event``. Filters on parsed
+    fields stay above it, where otherwise each would parse the line again."""
+    return F.inline(F.array(F.struct(transaction_of(line).alias("event"))))

@@ -11,12 +11,14 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and read JSON objects that repeat a name.
 
     All raw timestamps are UTC. Text timestamps are parsed with an explicit
     offset, but collected values and date arithmetic follow the session zone.
     """
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    # A transaction line that repeats a name is still read, amount included.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def split_hot_keys(spark: SparkSession) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ledgerflow.functions.json_text import json_object, transaction_fields
+from ledgerflow.functions.json_text import parse_lines
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -38,9 +38,8 @@ def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
     gives a row of NULLs that keeps its text in ``_corrupt_record``; blank lines
     are skipped."""
     lines = spark.read.text(path, lineSep="\n").where(F.trim("value") != "")
-    parsed = lines.withColumn("__object", json_object(F.col("value")))
-    return parsed.select(*transaction_fields(F.col("__object")),
-                         F.when(F.col("__object").isNull(), F.col("value")).alias(CORRUPT_RECORD))
+    parsed = lines.select("value", parse_lines(F.col("value")))
+    return parsed.select("event.*", F.when(F.col("event").isNull(), F.col("value")).alias(CORRUPT_RECORD))
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",

@@ -10,23 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cast_money, combine_timestamp, signed_amount
-from ledgerflow.functions.json_text import json_object, transaction_fields
+from ledgerflow.functions.json_text import parse_lines
 from ledgerflow.operators.dedup import first_per_key
+from ledgerflow.schemas import TRANSACTION_FIELDS
 
 LINE_META = ["line_id", "file_name", "line_no", "arrived_at"]
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Line metadata, the raw event fields, and ``corrupt``: true for an empty
-    or blank line or one that is not exactly one JSON object; an object that
-    names a field twice is not. Amount keeps the exact value of a number or the
-    text of a string; numbers with an exponent give NULL."""
-    df = lines.withColumn("__e", json_object(F.col("line")))
-    return df.select(
-        *[c for c in LINE_META if c in lines.columns], "line",
-        *transaction_fields(F.col("__e")),
-        F.col("__e").isNull().alias("corrupt"),
-    )
+    or blank line or one that is not exactly one JSON object. Amount keeps the
+    exact text of a number or string; numbers with an exponent are no plain
+    decimals and become NULL once typed."""
+    kept = [*[c for c in LINE_META if c in lines.columns], "line"]
+    return lines.select(*kept, parse_lines(F.col("line"))).select(
+        *kept, *[F.col(f"event.{name}") for name in TRANSACTION_FIELDS], F.col("event").isNull().alias("corrupt"))
 
 
 def parsed_events(decoded: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def test_amounts_keep_every_digit(spark):
 
 
 def test_only_whole_json_objects_are_events(spark):
-    good = ['{"metadata":{"retry_flag":"true"}}', '{"metadata":"x"}', ' {"a":[1]} ']
+    good = ['{"transaction_id":"a","note":"x","note":"y"}', '{"metadata":{"retry_flag":"true"}}', '{"metadata":"x"}', ' {"a":[1]} ']
     bad = ["{} trailing", "{}{}", "{},{}", "{'a':1}", "[1]", "", "  ", '{"a":1', None]
     rows = decode_lines(lines_of(spark, *good, *bad)).orderBy("line_id").collect()
     assert [r.corrupt for r in rows] == [False] * len(good) + [True] * len(bad)
