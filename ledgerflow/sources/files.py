@@ -52,11 +52,44 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that ``path`` is on, and the path there."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, where = _located(spark, path)
+    return fs.exists(where)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, where = _located(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(where)] if fs.exists(where) else []
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, where = _located(spark, path)
+    stream = fs.open(where)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    fs, where = _located(spark, path)
+    stream = fs.create(where, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    fs, where = _located(spark, folder)
+    fs.delete(where, True)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType,

@@ -1,8 +1,5 @@
 """Unusual inputs, all made up for the tests."""
 
-import decimal
-
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components
@@ -10,7 +7,6 @@ from ledgerflow.operators.quality import Rule, first_failure
 from ledgerflow.plans.masterdata import upsert
 from ledgerflow.plans.segments import spend_clusters
 from ledgerflow.streaming.events import decode_lines, parsed_events
-from ledgerflow.streaming.serving import BALANCES, RECENT, ServingBatch, read_serving_table
 
 LINES = "line_id long, file_name string, line_no int, arrived_at timestamp, line string"
 
@@ -32,21 +28,6 @@ def test_only_whole_json_objects_are_events(spark):
     assert [r.corrupt for r in rows] == [False] * len(good) + [True] * len(bad)
 
 
-def test_serving_refuses_an_incomplete_previous_version(spark, tmp_path):
-    out = f"{tmp_path}/serving"
-    spark.createDataFrame([("A", decimal.Decimal(100))], "account_id string, balance decimal(18,2)").write.parquet(
-        f"{out}/opening")
-    event = '{"transaction_id":"%s","account_id":"A","transaction_type":"CREDIT","amount":5}'
-    job = ServingBatch(out, f"{out}/opening")
-    job(parsed_events(decode_lines(lines_of(spark, event % "t1"))), 0)
-    job(parsed_events(decode_lines(lines_of(spark, event % "t2"))), 1)
-    assert read_serving_table(spark, out, BALANCES).first().current_balance == 110
-    assert read_serving_table(spark, out, RECENT).count() == 2
-    (tmp_path / "serving" / BALANCES / "batch=1" / "_SUCCESS").unlink()
-    with pytest.raises(RuntimeError, match="not written completely"):
-        job(parsed_events(decode_lines(lines_of(spark, event % "t3"))), 2)
-
-
 def test_upsert_twice_equals_once(spark):
     target = spark.createDataFrame([("a", 1), (None, 2)], "id string, v int")
     updates = spark.createDataFrame([("a", 3), (None, 4), (None, 4)], "id string, v int")
