@@ -228,10 +228,10 @@ def dq_report(spark: SparkSession, input_dir: str, output_dir: str | None = None
 def rule_config_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validate the configured rules: known family, existing field, usable settings."""
     ex = read_extracts(spark, input_dir)
-    return q.check_rule_config(ex.rules_table, _target_columns(ex))
+    return q.check_rule_config(ex.rules_table, target_columns(ex))
 
 
-def _target_columns(ex) -> dict[str, list[str]]:
+def target_columns(ex) -> dict[str, list[str]]:
     return {
         "fact_transactions": SILVER_TRANSACTION_COLUMNS,
         "transactions": ex.transactions.columns,
@@ -368,7 +368,7 @@ def run_batch(ex: Extracts, root: str, run_ts: dt.datetime | str = DEFAULT_RUN_T
               as_of: dt.date | str = DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
     """Validate the rules and write every layer and the quality report below
     ``root``; return the stored tables by layer and name."""
-    q.require_valid_rules(q.check_rule_config(ex.rules_table, _target_columns(ex)))
+    q.require_valid_rules(q.check_rule_config(ex.rules_table, target_columns(ex)))
     rules = ex.rules()
     ts, day = ts_literal(run_ts), date_literal(as_of)
 

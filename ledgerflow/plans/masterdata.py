@@ -151,15 +151,25 @@ def upsert_fact_transactions(spark: SparkSession, input_dir: str,
 
 def merged_fact(b: L.Batch, lines: DataFrame, accounts: DataFrame, rules: list[Rule],
                 run_ts: dt.datetime | str) -> DataFrame:
-    """The batch fact with the transactions of the stream lines merged in.
-
-    Updates are the first delivery of each streamed id (NULL ids all kept), put
-    through the same rules and account/customer lookup as the batch; target
+    """The batch fact with the transactions of the stream lines merged in; target
     rows with an updated id are replaced."""
+    updates = streamed_transactions(lines, accounts, b.dim_customers, rules, run_ts)
+    return upsert(b.fact_transactions, L.fact_transactions(updates), "transaction_id")
+
+
+def streamed_transactions(lines: DataFrame, accounts: DataFrame, customers: DataFrame, rules: list[Rule],
+                          run_ts: dt.datetime | str) -> DataFrame:
+    """The first delivery of each streamed id (NULL ids all kept), put through the
+    same rules and account and customer lookup as the batch."""
     events = decode_lines(lines).where(~F.col("corrupt"))
     firsts = first_deliveries(events).withColumn("ingestion_timestamp", ts_literal(run_ts))
-    lookup = L.account_lookup(accounts, b.dim_customers)
+    lookup = L.account_lookup(accounts, customers)
     checked = L.checked_transactions(firsts, rules, lookup, {L.ACCOUNT_REFERENCE: accounts})
-    flagged = checked.withColumn(
-        "dq_flag", first_failure(rules_for(rules, "fact_transactions"), checked.columns))
-    return upsert(b.fact_transactions, L.fact_transactions(L.typed_transactions(flagged)), "transaction_id")
+    return L.typed_transactions(checked.withColumn(
+        "dq_flag", first_failure(rules_for(rules, "fact_transactions"), checked.columns)))
+
+
+def first_master_rows(accounts: DataFrame) -> DataFrame:
+    """One extract row per account: of several, the first in text order."""
+    return first_per_key(accounts.select(*ACCOUNT_COLUMNS), "account_id", text_sort_key(*ACCOUNT_COLUMNS),
+                         keep_null_keys=False)

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import signed_amount
-from ledgerflow.functions.parsing import text_sort_key
-from ledgerflow.operators.dedup import first_per_key
 from ledgerflow.plans.context import (
     ACCOUNT_UPDATES,
     DEFAULT_RUN_TS,
@@ -18,9 +16,9 @@ from ledgerflow.plans.context import (
     read_extracts,
     ts_literal,
 )
-from ledgerflow.plans.masterdata import latest_updates, merged_fact, typed_dim, upsert
+from ledgerflow.plans.masterdata import first_master_rows, latest_updates, merged_fact, typed_dim, upsert
 from ledgerflow.plans.storage import output_root, store
-from ledgerflow.schemas import ACCOUNT_COLUMNS, MONEY
+from ledgerflow.schemas import MONEY
 from ledgerflow.sources.files import read_extract
 from ledgerflow.streaming.events import decode_lines, first_deliveries, parsed_events
 
@@ -36,9 +34,7 @@ def daily_rollover(spark: SparkSession, input_dir: str, output_dir: str | None =
     lines = read_extract(spark, input_dir, STREAM_LINES)
 
     extracts = latest_updates(read_extract(spark, input_dir, ACCOUNT_UPDATES).where(F.col("extracted_at") <= until))
-    first_rows = first_per_key(ex.accounts.select(*ACCOUNT_COLUMNS), "account_id", text_sort_key(*ACCOUNT_COLUMNS),
-                               keep_null_keys=False)
-    accounts = store(upsert(typed_dim(first_rows), typed_dim(extracts), "account_id"), f"{root}/gold/dim_accounts")
+    accounts = store(upsert(typed_dim(first_master_rows(ex.accounts)), typed_dim(extracts), "account_id"), f"{root}/gold/dim_accounts")
     store(merged_fact(load_batch(spark, input_dir, run_ts=run_ts), lines.where(F.col("arrived_at") <= until), accounts,
                       ex.rules(), run_ts), f"{root}/gold/fact_transactions")
     events = first_deliveries(parsed_events(decode_lines(lines).drop("line")))
