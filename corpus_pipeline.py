@@ -34,20 +34,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_text(drop_repeated_lines(docs), "deduped.text", docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row in ``__row``, written down: rows would be
+    numbered otherwise when read again by another set of executors."""
+    return docs.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate group: that with the smallest id, and of
-    equal or missing ids the first in the table. ``docs`` must be stored, so that
-    its rows have the same order each time."""
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    equal or missing ids the first in the table."""
+    rows = numbered(docs)
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("__row").alias("row"))
     others = near_duplicate_groups(rows.withColumn("__order", order), id_col="__order").where("doc_id <> component_id")
     return rows.join(others.select(F.col("doc_id.row").alias("__row")), "__row", "left_anti").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item, judged row by row, whatever the ids."""
+    rows = numbered(docs)
+    leaks = benchmark_matches(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="__row")
+    return rows.join(leaks.select(F.col("doc_id").alias("__row")).distinct(), "__row", "left_anti").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
