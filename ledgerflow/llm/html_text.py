@@ -5,7 +5,8 @@ it can from each block alone: many stop words in a long block mean text, mostly
 links mean navigation. In languages without known stop words, length and few
 links mean text. Blocks that are too short to tell take the label of the nearest
 decided neighbour in the second pass. Tags for articles are a hint there: the
-edges of an article count as text, the edges of the rest as furniture.
+edges of an article count as text, the edges of the rest as furniture, and links
+among the paragraphs of an article stay with them.
 """
 
 from __future__ import annotations
@@ -20,11 +21,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import per_value
 
+# A tag ends before the next "<" outside quotation marks, so a text of many
+# tags that never close is still read once.
+ATTRIBUTES = r"""(?:[^<>"']|"[^"]*+"|'[^']*+')*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>"""
-    r"|<[!?/][^>]*+>", re.S | re.I)
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b"
+    rf"(?:{ATTRIBUTES}|[^<>]*+)>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9]*+)({ATTRIBUTES})>"
+    r"|<[!?/][^<>]*+>", re.S | re.I)
 
 BLOCK_TAGS = frozenset((
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -186,16 +191,20 @@ def main_text(html: str | None) -> str:
     for place, part in groupby(zip(blocks, densities), key=lambda b: b[0][2]):
         part = list(part)
         labels = [first_label(text, linked, density, known) for (text, linked, _), density in part]
+        if place == "article" and TEXT in labels:
+            # Links between an article's paragraphs, such as its sources, belong to it.
+            labels = [label if label == TEXT else UNSURE for label in labels]
         final = second_labels(labels, TEXT if place == "article" else FURNITURE)
         kept += [text for ((text, _, _), _), label in zip(part, final) if label == TEXT]
     return " ".join(kept)
 
 
 def extract_text(pages: DataFrame, *, html_col: str = "html", into: str = "text") -> DataFrame:
-    """``pages`` with their main text in a new column: articles and other
-    running text, in any language, without menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments. Character references are decoded. Pages without a main text, NULL
-    and empty ones included, get an empty string."""
+    """``pages`` with their main text in the column ``into``, which is replaced if
+    it exists: articles and other running text, in any language, without menus,
+    headers, footers, sidebars, notices, adverts, forms, scripts and comments.
+    Character references are decoded. Pages without a main text, NULL and empty
+    ones included, get an empty string."""
     return pages.withColumn(into, per_value(lambda: main_text, "string")(html_col))
 
 
