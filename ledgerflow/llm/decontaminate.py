@@ -9,7 +9,9 @@ the edit distance in words between the item and the best passage there.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +78,11 @@ def _matcher(items: list[tuple], words_per_edit: int):
         def find(text: str | None) -> list[dict]:
             words = words_of(text)
             line = f" {' '.join(words)} "
+            starts = list(accumulate((len(word) + 1 for word in words), initial=0))
             best: dict[int, tuple] = {}
             done: dict[int, int] = {}
             for end, (length, uses) in automaton.iter(line):
-                at = line.count(" ", 0, end - length + 2) - 1
+                at = bisect_right(starts, end - length + 1) - 1
                 for number, offset, budget in uses:
                     item = items[number][1]
                     first = max(0, at - offset - budget)
@@ -120,8 +123,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "d
 
     Case, punctuation and white space do not matter. Items of fewer than
     ``words_per_edit`` words must occur unchanged. In scripts without spaces each
-    letter is a word. Items without any word, NULL texts included, match nothing. The documents are read once per block of items; an empty
-    benchmark gives no rows. Other columns are ignored."""
+    letter is a word. Items without any word, NULL texts included, match nothing.
+    The documents are read once per block of items; an empty benchmark gives no
+    rows. Other columns are ignored."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     fields = f"item_id:{benchmark.schema['item_id'].dataType.simpleString()},distance:bigint,end_word:bigint"
     found = [docs.select("doc_id", F.inline(per_value(_matcher(block, words_per_edit), f"array<struct<{fields}>>")("text")))
