@@ -103,6 +103,15 @@ def read_head(stream: BufferedReader) -> dict[str, str]:
     return fields
 
 
+def sha1_hex(label: str | None) -> str | None:
+    """The SHA-1 in a digest field, written in base 32 or as hexadecimal digits,
+    in hexadecimal; None without one or for other algorithms."""
+    algorithm, _, value = (label or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else b32decode(value.upper()).hex()
+
+
 def read_records(stream: BufferedReader, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
     """Chunks of every record of one uncompressed WARC stream."""
     name = lambda value: value and value.removeprefix("<urn:page:").removesuffix(">")
@@ -119,6 +128,7 @@ def read_records(stream: BufferedReader, chunk_bytes: int = CHUNK_BYTES) -> Iter
                 left -= len(line)
                 if not line.strip():
                     break
+        declared = sha1_hex(head.get("warc-payload-digest"))
         digest, size, chunk = hashlib.sha1(), 0, 0
         while True:
             data = stream.read(min(left, chunk_bytes))
@@ -130,7 +140,7 @@ def read_records(stream: BufferedReader, chunk_bytes: int = CHUNK_BYTES) -> Iter
             yield {"record_id": name(head["warc-record-id"]), "record_type": head["warc-type"],
                    "refers_to": name(head.get("warc-refers-to")), "chunk": chunk, "is_last": not left, "data": data,
                    "payload_bytes": size, "digest_so_far": digest.hexdigest(),
-                   "declared_digest": b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()}
+                   "declared_digest": declared}
             chunk += 1
             if not left:
                 break
@@ -158,7 +168,9 @@ def read_archives(archives: DataFrame, *, chunk_bytes: int = CHUNK_BYTES, with_d
     """Chunks of all records in the archives named in ``path``: record id and
     type, chunk number, data, and the payload's size and SHA-1 so far. Empty
     payloads and revisits have one empty chunk. ``with_data=False`` leaves the
-    data out once it is digested. A damaged archive is an error."""
+    data out once it is digested. ``declared_digest`` is the SHA-1 that the record
+    itself names for its payload, NULL if it names none, as information records
+    do. A damaged archive is an error."""
     # A set number of partitions: adaptive execution would join the few bytes of
     # all names into one, and one task would read every archive.
     return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(
