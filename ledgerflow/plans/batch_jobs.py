@@ -366,9 +366,15 @@ def daily_batch_run(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def run_batch(ex: Extracts, root: str, run_ts: dt.datetime | str = DEFAULT_RUN_TS,
               as_of: dt.date | str = DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
-    """Validate the rules and write every layer and the quality report below
-    ``root``; return the stored tables by layer and name."""
+    """Validate the rules, then ``write_layers``."""
     q.require_valid_rules(q.check_rule_config(ex.rules_table, target_columns(ex)))
+    return write_layers(ex, root, run_ts, as_of)
+
+
+def write_layers(ex: Extracts, root: str, run_ts: dt.datetime | str = DEFAULT_RUN_TS,
+                 as_of: dt.date | str = DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
+    """Write every layer and the quality report below ``root``; return the stored
+    tables by layer and name."""
     rules = ex.rules()
     ts, day = ts_literal(run_ts), date_literal(as_of)
 
