@@ -21,7 +21,7 @@ def suffix_array(symbols: list[int]) -> list[int]:
     for at, suffix in enumerate(order):
         place[suffix] = at
         group[suffix] = group[order[at - 1]] if at and symbols[order[at - 1]] == symbols[suffix] else at
-    length, size = [1] * n, [0] * n
+    size = [0] * n
     for first in group:
         size[first] += 1
     smaller = [-1] * n
@@ -37,16 +37,19 @@ def suffix_array(symbols: list[int]) -> list[int]:
             smaller[suffix] = before
             if before >= 0:
                 counts[before] = counts.get(before, 0) + 1
-        grown = defaultdict(list)
-        for suffix, times in counts.items():
-            grown[-times, group[suffix]].append(suffix)
-        for (times, old), members in sorted(grown.items()):
+        if len(counts) > 1:
+            grown = defaultdict(list)
+            for suffix, times in counts.items():
+                grown[-times, group[suffix]].append(suffix)
+            parts = [(old, members) for (_, old), members in sorted(grown.items())]
+        else:
+            parts = [(group[suffix], [suffix]) for suffix in counts]
+        for old, members in parts:
             if len(members) == size[old]:
-                length[old] -= times * length[first]
                 continue
             size[old] -= len(members)
             new = old + size[old]
-            size[new], length[new] = len(members), length[old] - times * length[first]
+            size[new] = len(members)
             for at, suffix in enumerate(members, new):
                 other, hole = order[at], place[suffix]
                 order[at], order[hole] = suffix, other
