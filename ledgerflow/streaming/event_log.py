@@ -48,6 +48,7 @@ def record_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     each of its files."""
     rows = batch.persist()
     try:
+        rows.count()  # fill the cache before both sides of a join wait for it
         lines = rows.where("__new is null").drop("__new")
         parsed = lines.where("not corrupt").join(rows.where("__new").select("__key"), "__key", "left_semi")
         events = parsed_events(first_per_key(parsed, "__key", [F.col("arrived_at"), F.col("line_id")]))
@@ -70,8 +71,8 @@ def record_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
 
 
 def start_event_log(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int = 1,
-                    read: Callable[[SparkSession, str, int], DataFrame] = read_line_stream) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None,
+                    read: Callable[[SparkSession, str, int | None], DataFrame] = read_line_stream) -> StreamingQuery:
     """Append the distinct events of every unseen file to ``events`` and a row about
     the file to ``files``, then stop. Redeliveries are told by the transaction id,
     which the query's state store remembers."""
@@ -127,8 +128,8 @@ class FreshnessBatch:
 
 
 def start_freshness(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int = 1,
-                    read: Callable[[SparkSession, str, int], DataFrame] = read_line_stream, **limits: int) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None,
+                    read: Callable[[SparkSession, str, int | None], DataFrame] = read_line_stream, **limits: int) -> StreamingQuery:
     """Keep the freshness windows up to date with every unseen file, then stop.
     ``limits`` are those of ``FreshnessBatch``."""
     events = parsed_events(decode_lines(read(spark, landing_dir, max_files_per_trigger)))
