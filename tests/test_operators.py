@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import dedup
 from ledgerflow.operators.dedup import first_by_text, set_aside_rows
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.plans.masterdata import upsert
@@ -66,3 +67,16 @@ def test_velocity_counts_match_brute_force(spark):
     want = sorted((x, sum(1 for y in times if x <= y <= x + dt.timedelta(seconds=600)))
                   for x in times)
     assert got == want
+
+
+def test_only_rows_of_repeated_keys_are_shuffled(spark, monkeypatch):
+    rows = [(f"k{i % 400}" if i % 50 else None, str(i * 7 % 1000)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, v string")
+    tuples = lambda d: sorted(map(tuple, d.collect()), key=str)
+    inside = dedup.rows_in_slots(df, "k", dedup.repeated_slots(df, "k"))
+    assert inside.count() < 400
+    for slots in (dedup.REPEAT_SLOTS, 64):
+        monkeypatch.setattr(dedup, "REPEAT_SLOTS", slots)
+        first = dedup.first_of_repeated(df, "k")
+        assert tuples(first) == tuples(dedup.first_by_text(df, "k"))
+        assert tuples(dedup.set_aside_rows(df, "k", first)) == tuples(df.where("k is not null").exceptAll(first))
