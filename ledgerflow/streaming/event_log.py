@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.dedup import first_per_key
+from ledgerflow.session import adaptive_batch
 from ledgerflow.sources.files import list_names, path_exists, read_small_file, write_small_file
 from ledgerflow.streaming.events import decode_lines, dedup_key, parsed_events
 from ledgerflow.streaming.serving import read_line_stream
@@ -37,7 +38,11 @@ def read_batches(spark: SparkSession, folder: str, columns: str) -> DataFrame:
 
 
 def _start(lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str) -> StreamingQuery:
-    return (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        with adaptive_batch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return (lines.writeStream.foreachBatch(adaptively).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
