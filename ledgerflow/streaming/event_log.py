@@ -110,8 +110,9 @@ class FreshnessBatch:
         seconds = F.unix_seconds("event_ts")
         start = seconds - F.pmod(seconds, F.lit(self.length))
         closes = (F.unix_seconds("window_start") + self.length + self.grace) * 1_000_000
+        batch = batch.persist()
         events = (batch.where("event_ts is not null").withColumn("window_start", F.timestamp_seconds(start))
-                  .withColumn("lag_seconds", F.unix_seconds("arrived_at") - seconds).persist())
+                  .withColumn("lag_seconds", F.unix_seconds("arrived_at") - seconds))
         try:
             before = self.clock(spark, batch_id - 1)
             now = max(before, batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or before)
@@ -129,7 +130,7 @@ class FreshnessBatch:
                 rows.write.mode("overwrite").parquet(f"{self.output_dir}/{table}/batch={batch_id}")
             write_small_file(spark, f"{self.output_dir}/_clock/{batch_id}", json.dumps(now))
         finally:
-            events.unpersist()
+            batch.unpersist()
 
 
 def start_freshness(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
