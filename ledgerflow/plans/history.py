@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.dedup import key_slots, rows_in_slots
 from ledgerflow.plans import layers as L
 from ledgerflow.plans.batch_jobs import run_batch
 from ledgerflow.plans.context import (
@@ -90,8 +91,9 @@ def _spend() -> Column:
 
 
 def _same_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
-    """Join on the day, where no date is a day of its own."""
-    named = days.withColumnRenamed(DAY, "__day")
+    """Join on the day, where no date is a day of its own. ``days`` has a row a day,
+    so it goes to the rows, which are not shuffled."""
+    named = F.broadcast(days.withColumnRenamed(DAY, "__day"))
     return rows.join(named, F.col(DAY).eqNullSafe(F.col("__day")), how)
 
 
@@ -108,7 +110,9 @@ def merge_days(fact_dir: str, updates: DataFrame) -> DataFrame:
     updates = updates.select(*fact.columns)
     gained = updates.where(has_id).unionByName(updates.where(~has_id).exceptAll(fact.where(~has_id))).checkpoint()
     ids = gained.where(has_id).select("transaction_id")
-    lost = fact.join(ids, "transaction_id", "left_semi").select(*fact.columns).checkpoint()
+    slots = key_slots(ids, "transaction_id")  # only rows whose id may be updated are shuffled
+    lost = (rows_in_slots(fact, "transaction_id", slots).join(ids, "transaction_id", "left_semi")
+            .select(*fact.columns).checkpoint())
 
     one = F.count(F.lit(1))
     touched = (_per_day(gained, gained=one).unionByName(_per_day(lost, lost=one), allowMissingColumns=True)
@@ -117,8 +121,8 @@ def merge_days(fact_dir: str, updates: DataFrame) -> DataFrame:
 
     changed = gained.exceptAll(lost).unionByName(lost.exceptAll(gained)).select(DAY).distinct().checkpoint()
     stay = _same_days(fact, changed, "left_semi")
-    rows = (stay.where(has_id).join(ids, "transaction_id", "left_anti").select(*fact.columns)
-            .unionByName(stay.where(~has_id)).unionByName(_same_days(gained, changed, "left_semi"))).checkpoint()
+    rows = (rows_in_slots(stay, "transaction_id", slots).join(ids, "transaction_id", "left_anti").select(*fact.columns)
+            .unionByName(rows_in_slots(stay, "transaction_id", slots, inside=False)).unionByName(_same_days(gained, changed, "left_semi"))).checkpoint()
     (rows.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY)
      .parquet(fact_dir))
     # A day that lost all its rows is not among those written.

@@ -102,3 +102,11 @@ def test_unchanged_rules_change_no_flag(spark, data_root):
     relaxed = rule_insight.rule_change_preview(spark, folder)
     total = F.sum("rows")
     assert relaxed.agg(total).first() == same.agg(total).first()
+
+
+
+def test_days_are_sent_to_the_rows(spark):
+    made = spark.createDataFrame([(DAY,), (None,)], "transaction_date date").rdd
+    days = spark.createDataFrame(made, "transaction_date date")
+    joined = history._same_days(days, days.distinct(), "left_semi")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 2
