@@ -152,6 +152,13 @@ def restated_days_run(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 # ------------------------------------------------------------ recovered orphans
 
+def on_orphaned_accounts(silver: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The Silver rows of ``orphans``, and a few more. Whether a row is an orphan
+    depends on its account alone, so all others are left out before any shuffle."""
+    slots = key_slots(orphans, "account_id")
+    return rows_in_slots(silver, "account_id", slots).unionByName(silver.where("account_id is null"))
+
+
 def recover_orphans(orphans: DataFrame, accounts: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Orphans that now reach a known account and customer, and those that still do
     not. Takes Silver rows with ``reason``. A flag that only said that the account
@@ -173,7 +180,8 @@ def orphan_recovery_run(spark: SparkSession, input_dir: str, output_dir: str | N
         ("silver", "transactions"), ("gold", "fact_transactions"), ("gold", "dim_accounts"), ("gold", "dim_customers")))
     updates = typed_dim(latest_updates(read_extract(spark, input_dir, ACCOUNT_UPDATES)))
     merged = store(upsert(accounts, updates, "account_id"), f"{root}/recovered/dim_accounts")
-    before = L.stored_layers(silver, accounts, customers).enriched.where("customer_sk is null")
+    candidates = on_orphaned_accounts(silver, tables["gold", "orphan_transactions"])
+    before = L.stored_layers(candidates, accounts, customers).enriched.where("customer_sk is null")
     reason = F.when(F.col("account_sk").isNull(), "NO_ACCOUNT").otherwise("NO_CUSTOMER")
     moved, remaining = recover_orphans(before.select(*silver.columns, reason.alias("reason")), merged, customers)
     moved = store(moved, f"{root}/recovered/moved_transactions")

@@ -104,6 +104,13 @@ def test_unchanged_rules_change_no_flag(spark, data_root):
     assert relaxed.agg(total).first() == same.agg(total).first()
 
 
+def test_rows_of_other_accounts_are_left_out_first(spark):
+    silver = spark.createDataFrame([(f"t{i}", f"A{i % 50}" if i % 20 else None) for i in range(200)],
+                                   "transaction_id string, account_id string")
+    orphans = silver.where("account_id is null or account_id in ('A3', 'A7')")
+    kept = history.on_orphaned_accounts(silver, orphans)
+    assert orphans.exceptAll(kept).count() == 0 and kept.count() < 50
+
 
 def test_days_are_sent_to_the_rows(spark):
     made = spark.createDataFrame([(DAY,), (None,)], "transaction_date date").rdd
