@@ -161,7 +161,7 @@ def streamed_transactions(lines: DataFrame, accounts: DataFrame, customers: Data
                           run_ts: dt.datetime | str) -> DataFrame:
     """The first delivery of each streamed id (NULL ids all kept), put through the
     same rules and account and customer lookup as the batch."""
-    events = decode_lines(lines).where(~F.col("corrupt"))
+    events = decode_lines(lines).where(~F.col("corrupt")).drop("line")
     firsts = first_deliveries(events).withColumn("ingestion_timestamp", ts_literal(run_ts))
     lookup = L.account_lookup(accounts, customers)
     checked = L.checked_transactions(firsts, rules, lookup, {L.ACCOUNT_REFERENCE: accounts})

@@ -8,8 +8,9 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.quality import Rule
-from ledgerflow.plans import history, rule_insight
+from ledgerflow.plans import history, masterdata, rule_insight
 from ledgerflow.sources.files import overwrite_table
+from ledgerflow.streaming.events import first_deliveries
 
 DAY = dt.date(2025, 3, 1)
 FACT = "transaction_id string, transaction_type string, amount decimal(18,2), dq_flag string, transaction_date date"
@@ -117,3 +118,10 @@ def test_days_are_sent_to_the_rows(spark):
     days = spark.createDataFrame(made, "transaction_date date")
     joined = history._same_days(days, days.distinct(), "left_semi")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 2
+
+
+def test_streamed_rows_are_deduplicated_without_their_text(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(masterdata, "first_deliveries", lambda events: seen.append(events.columns) or first_deliveries(events))
+    masterdata.upsert_fact_transactions(spark, f"{data_root}/sf0.001")
+    assert seen and "line" not in seen[0]
