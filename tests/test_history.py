@@ -125,3 +125,8 @@ def test_streamed_rows_are_deduplicated_without_their_text(spark, data_root, mon
     monkeypatch.setattr(masterdata, "first_deliveries", lambda events: seen.append(events.columns) or first_deliveries(events))
     masterdata.upsert_fact_transactions(spark, f"{data_root}/sf0.001")
     assert seen and "line" not in seen[0]
+
+
+def test_tables_are_stored_with_zstd(spark, tmp_path):
+    overwrite_table(spark.range(3), str(tmp_path / "t"))
+    assert all(".zstd." in path.name for path in (tmp_path / "t").glob("*.parquet"))
