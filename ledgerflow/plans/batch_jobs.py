@@ -389,11 +389,12 @@ def write_layers(ex: Extracts, root: str, run_ts: dt.datetime | str = DEFAULT_RU
 
     survivors = L.deduplicate_transactions(b_tx)
     lookup = L.account_lookup(d_acc, d_cust)
-    checked = store(
-        L.checked_transactions(survivors, rules, lookup, {L.ACCOUNT_REFERENCE: d_acc}),
-        f"{root}/work/checked_transactions")
+    checked = L.checked_transactions(survivors, rules, lookup, {L.ACCOUNT_REFERENCE: d_acc})
     active = q.rules_for(rules, "fact_transactions")
-    flagged = checked.withColumn("dq_flag", q.first_failure(active, checked.columns))
+    # Stored with its flag, so that the rules run once and not for each table.
+    flagged = store(checked.withColumn("dq_flag", q.first_failure(active, checked.columns)),
+                    f"{root}/work/checked_transactions")
+    checked = flagged.select(*checked.columns)
     enriched = L.typed_transactions(flagged)
 
     s_tx = store(L.silver_transactions(enriched), f"{root}/silver/transactions")

@@ -42,3 +42,11 @@ def test_run_stops_on_an_incomplete_rule(spark, data_root):
     assert not all(checks.values())
     with pytest.raises(ValueError, match="invalid quality rules"):
         batch_jobs.daily_batch_run(spark, f"{data_root}/odd")
+
+
+def test_rules_run_once_for_all_tables(spark, data_root):
+    """Silver takes its flags from the stored checked rows."""
+    out = fresh_dir(spark, "daily-test")
+    batch_jobs.daily_batch_run(spark, f"{data_root}/sf0.001", out)
+    flags = lambda table: _rows(spark.read.parquet(f"{out}/{table}").groupBy("dq_flag").count().na.fill("CLEAN"))
+    assert flags("work/checked_transactions") == flags("silver/transactions")
