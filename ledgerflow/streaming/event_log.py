@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.dedup import first_per_key
-from ledgerflow.session import adaptive_batch
+from ledgerflow.session import adaptive_batch, state_partitions
 from ledgerflow.sources.files import list_names, path_exists, read_small_file, write_small_file
 from ledgerflow.streaming.events import decode_lines, dedup_key, parsed_events
-from ledgerflow.streaming.serving import read_line_stream
+from ledgerflow.streaming.serving import first_of_new, mark_new, read_line_stream
 
 EVENTS, FILES = "events", "files"
 OPEN, CLOSED, LATE = "open_windows", "closed_windows", "late_events"
@@ -42,8 +41,9 @@ def _start(lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoin
         with adaptive_batch(batch.sparkSession):
             handle(batch, batch_id)
 
-    return (lines.writeStream.foreachBatch(adaptively).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    with state_partitions(lines.sparkSession):
+        return (lines.writeStream.foreachBatch(adaptively).option("checkpointLocation", checkpoint_dir)
+                .trigger(availableNow=True).start())
 
 
 # ------------------------------------------------------ events and files
@@ -53,15 +53,13 @@ def record_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     each of its files."""
     rows = batch.persist()
     try:
-        rows.count()  # fill the cache before both sides of a join wait for it
-        lines = rows.where("__new is null").drop("__new")
-        parsed = lines.where("not corrupt").join(rows.where("__new").select("__key"), "__key", "left_semi")
-        events = parsed_events(first_per_key(parsed, "__key", [F.col("arrived_at"), F.col("line_id")]))
+        events = parsed_events(first_of_new(rows))
         names = [column.split()[0] for column in EVENT_COLUMNS.split(", ")]
         events.select(*names).write.mode("overwrite").parquet(f"{output_dir}/{EVENTS}/batch={batch_id}")
 
-        first = first_per_key(parsed.where("transaction_id is not null").select("__key", "arrived_at", "file_name", "line_no"),
-                              "__key", [F.col("arrived_at"), F.col("file_name"), F.col("line_no")])
+        lines, parsed = rows.where("not __new"), rows.where("not corrupt and transaction_id is not null")
+        first = first_of_new(parsed.select("__key", "__new", "arrived_at", "line_id", "file_name", "line_no"),
+                             ["arrived_at", "file_name", "line_no"])
         new = first.groupBy("file_name").agg(F.count("*").alias("new_events"))
         has_id = F.col("transaction_id").isNotNull()
         counts = lines.groupBy("file_name", "arrived_at").agg(
@@ -81,10 +79,8 @@ def start_event_log(spark: SparkSession, landing_dir: str, output_dir: str, chec
     """Append the distinct events of every unseen file to ``events`` and a row about
     the file to ``files``, then stop. Redeliveries are told by the transaction id,
     which the query's state store remembers."""
-    lines = decode_lines(read(spark, landing_dir, max_files_per_trigger)).withColumn("__key", dedup_key())
-    new = lines.where("not corrupt").dropDuplicates(["__key"]).select("__key", F.lit(True).alias("__new"))
-    return _start(lines.unionByName(new, allowMissingColumns=True),
-                  lambda batch, batch_id: record_batch(batch, batch_id, output_dir), checkpoint_dir)
+    lines = decode_lines(read(spark, landing_dir, max_files_per_trigger)).drop("line").withColumn("__key", dedup_key())
+    return _start(mark_new(lines), lambda batch, batch_id: record_batch(batch, batch_id, output_dir), checkpoint_dir)
 
 
 # ------------------------------------------------------ freshness
