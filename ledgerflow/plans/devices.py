@@ -38,9 +38,10 @@ def device_linked_customer_groups(spark: SparkSession, input_dir: str) -> DataFr
     """Customers connected through shared devices, directly or by chains.
     One row per customer in a group of two or more; the group is named by its
     smallest customer_id."""
-    use = device_use(spark, input_dir)
-    shared = _shared(use).select("device_id")
-    edges = (use.join(shared, "device_id").select("customer_id", "device_id").distinct())
+    use = device_use(spark, input_dir).select("customer_id", "device_id").distinct()
+    shared = use.groupBy("device_id").agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("b")).where("a < b")
+    # Read once for the groups and once for their devices.
+    edges = use.join(shared, "device_id", "left_semi").checkpoint()
     labels = connected_components(edges, "customer_id", "device_id")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     devices = (edges.join(labels, "customer_id").select("label", "device_id").distinct()

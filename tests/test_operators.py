@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import dedup
 from ledgerflow.operators.dedup import first_by_text, set_aside_rows
 from ledgerflow.operators.graph import connected_components
+from ledgerflow.plans import devices
 from ledgerflow.plans.masterdata import upsert
 
 
@@ -80,3 +81,20 @@ def test_only_rows_of_repeated_keys_are_shuffled(spark, monkeypatch):
         first = dedup.first_of_repeated(df, "k")
         assert tuples(first) == tuples(dedup.first_by_text(df, "k"))
         assert tuples(dedup.set_aside_rows(df, "k", first)) == tuples(df.where("k is not null").exceptAll(first))
+
+
+def test_linked_groups_keep_the_shared_devices_they_found(spark, monkeypatch):
+    """Customers a and b share a device, b and c another; d shares none."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    use = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", "b"), ("2", "c"), ("3", "d")], "device_id string, customer_id string")
+    monkeypatch.setattr(devices, "device_use", lambda *_: use.withColumn("device_id", counted("device_id")))
+    groups = devices.device_linked_customer_groups(spark, "")
+    before = read.value
+    assert sorted(map(tuple, groups.collect())) == [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2)]
+    assert read.value == before > 0
