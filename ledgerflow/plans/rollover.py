@@ -37,7 +37,8 @@ def daily_rollover(spark: SparkSession, input_dir: str, output_dir: str | None =
     accounts = store(upsert(typed_dim(first_master_rows(ex.accounts)), typed_dim(extracts), "account_id"), f"{root}/gold/dim_accounts")
     store(merged_fact(load_batch(spark, input_dir, run_ts=run_ts), lines.where(F.col("arrived_at") <= until), accounts,
                       ex.rules(), run_ts), f"{root}/gold/fact_transactions")
-    events = first_deliveries(parsed_events(decode_lines(lines).drop("line")))
+    events = first_deliveries(parsed_events(decode_lines(lines)).select(
+        "transaction_id", "arrived_at", "line_id", "account_id", "transaction_type", "amount"))
     return store(reopened_balances(accounts, extracts, events), f"{root}/current_balances")
 
 

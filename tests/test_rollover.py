@@ -2,8 +2,10 @@
 
 from decimal import Decimal
 
+from ledgerflow.plans import rollover
 from ledgerflow.plans.rollover import daily_rollover, reopened_balances
 from ledgerflow.session import fresh_dir
+from ledgerflow.streaming.events import first_deliveries
 
 
 def test_events_in_the_extract_do_not_count_again(spark):
@@ -33,3 +35,10 @@ def test_rerun_changes_nothing(spark, data_root):
     first = read()
     daily_rollover(spark, f"{data_root}/odd", out)
     assert first == read() and all(first)
+
+
+def test_only_what_balances_need_is_deduplicated(spark, data_root, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(rollover, "first_deliveries", lambda events: seen.extend(events.columns) or first_deliveries(events))
+    rollover.daily_rollover(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert set(seen) == {"transaction_id", "arrived_at", "line_id", "account_id", "transaction_type", "amount"}
