@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.parsing import is_clock_time
 from ledgerflow.functions import (
     age_band,
     age_years,
@@ -70,3 +71,14 @@ def test_only_debits_and_credits_move_balances(spark):
         "t string, a decimal(18,2)")
     got = [r[0] for r in df.select(signed_amount("t", "a")).collect()]
     assert got == [Decimal("-30.00"), Decimal("5.00"), 0, 0, 0, 0]
+
+
+def test_event_times_are_cast_not_parsed_by_pattern(spark):
+    """A cast takes half the time. It would also take text with blanks or a line break
+    at its end, which stays refused."""
+    assert "yyyy" not in str(combine_timestamp("d", "t")) + str(parse_date("d"))
+    days = [("2026-01-02", "10:00:00"), ("2026-02-30", "10:00:00"), ("2026-01-02\n", "10:00:00"), ("2026-01-02", "10:00:00\n"),
+            ("2026-01-02", "10:00:00 "), ("2026-1-2", "10:00:00"), (None, "10:00:00")]
+    rows = spark.createDataFrame(days, "d string, t string").select(F.unix_seconds(combine_timestamp("d", "t")), is_clock_time("t")).collect()
+    assert [r[0] for r in rows] == [1767348000, *[None] * 6]
+    assert [r[1] for r in rows] == [True, True, True, False, False, True, True]
