@@ -1,8 +1,10 @@
 import datetime as dt
+import threading
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.json_text import parse_lines
 from ledgerflow.functions.parsing import is_clock_time
 from ledgerflow.functions import (
     age_band,
@@ -14,6 +16,7 @@ from ledgerflow.functions import (
     signed_amount,
     surrogate_key,
 )
+from ledgerflow.session import at_once
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -82,3 +85,16 @@ def test_event_times_are_cast_not_parsed_by_pattern(spark):
     rows = spark.createDataFrame(days, "d string, t string").select(F.unix_seconds(combine_timestamp("d", "t")), is_clock_time("t")).collect()
     assert [r[0] for r in rows] == [1767348000, *[None] * 6]
     assert [r[1] for r in rows] == [True, True, True, False, False, True, True]
+
+
+def test_a_line_is_parsed_once(spark):
+    # Made-up lines: anything but exactly one JSON object gives NULL, and a field of another kind is NULL.
+    lines = ['{"amount":1.50,"location":7,"__end":"5"}', '{"amount":"2"} {}', '{"amount":"2"},{}', '[{"amount":"2"}]', "", None]
+    events = spark.createDataFrame([(line,) for line in lines], "line string").select(parse_lines(F.col("line")))
+    assert [r.event and (r.event.amount, r.event.location) for r in events.collect()] == [("1.5", None)] + [None] * 5
+    assert events._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
+
+
+def test_jobs_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=30)
+    assert sorted(at_once(spark, both.wait, both.wait)) == [0, 1]
