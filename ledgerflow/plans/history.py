@@ -74,7 +74,9 @@ def fact_as_things_stood(spark: SparkSession, input_dir: str, run_ts: dt.datetim
     ex = _one_row_per_account(spark, input_dir)
     batch, streamed = _batch_and_stream(ex, read_extract(spark, input_dir, STREAM_LINES), run_ts)
     known = F.col("customer_sk").isNotNull()
-    fact = upsert(batch.where(known), streamed.where(known), "transaction_id").select(
+    # Stored, since merging reads it several times and would parse its lines each time.
+    streamed = store(streamed.where(known), f"{output_root(spark, None, 'history')}/streamed")
+    fact = upsert(batch.where(known), streamed, "transaction_id").select(
         "transaction_id", "account_id", "transaction_timestamp", "transaction_type", "amount", "dq_flag")
     return with_account_version(fact, account_versions(ex.accounts, read_extract(spark, input_dir, ACCOUNT_UPDATES)))
 

@@ -130,3 +130,8 @@ def test_streamed_rows_are_deduplicated_without_their_text(spark, data_root, mon
 def test_tables_are_stored_with_zstd(spark, tmp_path):
     overwrite_table(spark.range(3), str(tmp_path / "t"))
     assert all(".zstd." in path.name for path in (tmp_path / "t").glob("*.parquet"))
+
+
+def test_streamed_rows_are_stored_before_the_merge(spark, data_root):
+    stood = history.fact_as_things_stood(spark, f"{data_root}/sf0.001")
+    assert "from_json(" not in stood._jdf.queryExecution().analyzed().toString()
